@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagewise.config import REPORTS, VALUE_COLUMNS
-from outagewise.operators import crosstab, ingest, merge, tagging
+from outagewise.operators import archive, crosstab, ingest, merge, tagging
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
 from outagewise.sources.tables import load_sources, read_table
@@ -276,3 +276,45 @@ def approx_distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFram
 def approx_site_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plan.approx_site_counts(_run(spark, folder))
 
+
+
+# Archived reports -----------------------------------------------------------
+
+
+def _grid(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "report_grid")
+
+
+def flatten_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.flatten_report_headers(_grid(spark, folder))
+
+
+def dedupe_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.dedupe_report_headers(archive.flatten_report_headers(_grid(spark, folder)))
+
+
+def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.drop_blank_rows(_grid(spark, folder))
+
+
+def coerce_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.coerce_report_values(_grid(spark, folder))
+
+
+def split_totals(spark: SparkSession, folder: str) -> DataFrame:
+    coerced = archive.coerce_report_values(_grid(spark, folder))
+    return archive.split_totals(coerced).select(
+        "batch_id", "sheet", "row_no", "row_kind", "preview_total"
+    )
+
+
+def archive_totals(spark: SparkSession, folder: str) -> DataFrame:
+    grid = _grid(spark, folder)
+    names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
+    return archive.archive_totals(archive.coerce_report_values(grid), names)
+
+
+def report_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    grid = _grid(spark, folder)
+    names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
+    return archive.report_archive_load(archive.coerce_report_values(grid), names)

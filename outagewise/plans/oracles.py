@@ -502,6 +502,113 @@ SELECT g.batch_id,
 FROM good g"""
 
 
+# Archived report sheets ------------------------------------------------------
+
+ARCHIVE_CTES = f"""
+cells AS (SELECT DISTINCT ON (batch_id, sheet, row_no, col_no) * FROM report_grid),
+sheets AS (
+  SELECT batch_id, sheet, max(col_no) AS width FROM report_grid
+  WHERE sheet IN ('Site', 'Sector', 'Small Cell', 'No Zone')
+  GROUP BY batch_id, sheet HAVING max(row_no) > 4
+),
+cols AS (SELECT batch_id, sheet, unnest(range(1, width + 1)) AS col_no FROM sheets),
+hdr AS (
+  SELECT c.batch_id, c.sheet, c.col_no,
+    max(CASE WHEN g.row_no = 2 THEN g.value END) AS r2,
+    max(CASE WHEN g.row_no = 3 THEN g.value END) AS r3,
+    max(CASE WHEN g.row_no = 4 THEN g.value END) AS r4
+  FROM cols c LEFT JOIN cells g
+    ON g.batch_id = c.batch_id AND g.sheet = c.sheet AND g.col_no = c.col_no AND g.row_no IN (2, 3, 4)
+  GROUP BY c.batch_id, c.sheet, c.col_no
+),
+flat AS (
+  SELECT batch_id, sheet, CAST(col_no AS INTEGER) AS col_no,
+    CASE WHEN col_no = 1 THEN CASE WHEN coalesce(r4, '') = '' THEN 'Region' ELSE r4 END
+         WHEN col_no = 2 THEN CASE WHEN coalesce(r4, '') = '' THEN 'Zone' ELSE r4 END
+         WHEN coalesce(r3, '') <> '' THEN {_strip("coalesce(tech, '') || ' ' || r3")}
+         ELSE 'col_' || CAST(col_no - 1 AS VARCHAR) END AS name
+  FROM (
+    SELECT *, last_value(CASE WHEN coalesce(r2, '') <> '' THEN r2 END IGNORE NULLS) OVER (
+      PARTITION BY batch_id, sheet ORDER BY col_no
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tech
+    FROM hdr
+  )
+),
+names AS (
+  SELECT batch_id, sheet, col_no,
+    CASE WHEN k = 0 THEN name ELSE name || '_' || CAST(k AS VARCHAR) END AS name
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, sheet, name ORDER BY col_no) - 1 AS k FROM flat
+  )
+),
+kept AS (
+  SELECT DISTINCT g.batch_id, g.sheet, g.row_no FROM report_grid g
+  JOIN sheets s ON s.batch_id = g.batch_id AND s.sheet = g.sheet
+  WHERE g.row_no >= 5 AND g.value IS NOT NULL
+),
+coerced AS (
+  SELECT k.batch_id, k.sheet, k.row_no, CAST(c.col_no AS INTEGER) AS col_no,
+    CASE WHEN c.col_no <= 2 THEN coalesce(g.value, '') END AS label,
+    CASE WHEN c.col_no >= 3 THEN coalesce(
+      CASE WHEN regexp_full_match({_strip('g.value')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN CAST({_strip('g.value')} AS DOUBLE) END, 0.0) END AS number
+  FROM kept k JOIN cols c ON c.batch_id = k.batch_id AND c.sheet = k.sheet
+  LEFT JOIN cells g ON g.batch_id = k.batch_id AND g.sheet = k.sheet AND g.row_no = k.row_no
+    AND g.col_no = c.col_no
+),
+labels AS (
+  SELECT batch_id, sheet, row_no,
+    coalesce(max(CASE WHEN col_no = 1 THEN label END), '') AS c1,
+    coalesce(max(CASE WHEN col_no = 2 THEN label END), '') AS c2
+  FROM coerced GROUP BY batch_id, sheet, row_no
+),
+kinds AS (
+  SELECT *,
+    CASE WHEN c1 = 'Grand Total' THEN 'grand_total'
+         WHEN c2 LIKE '% Total' THEN 'subtotal' ELSE 'zone' END AS row_kind,
+    regexp_matches(lower(c1), 'total|grand') AS preview_total
+  FROM labels
+)"""
+
+FLATTEN_REPORT_HEADERS_SQL = _with(ARCHIVE_CTES) + "SELECT batch_id, sheet, col_no, name FROM flat"
+DEDUPE_REPORT_HEADERS_SQL = _with(ARCHIVE_CTES) + "SELECT batch_id, sheet, col_no, name FROM names"
+DROP_BLANK_ROWS_SQL = _with(ARCHIVE_CTES) + "SELECT batch_id, sheet, row_no FROM kept"
+COERCE_REPORT_VALUES_SQL = _with(ARCHIVE_CTES) + "SELECT * FROM coerced"
+SPLIT_TOTALS_SQL = _with(ARCHIVE_CTES) + """
+SELECT batch_id, sheet, row_no, row_kind, preview_total FROM kinds"""
+
+ARCHIVE_TOTALS_SQL = _with(ARCHIVE_CTES) + """
+, segs AS (
+  SELECT *, coalesce(sum(CASE WHEN row_kind = 'subtotal' THEN 1 ELSE 0 END) OVER (
+    PARTITION BY batch_id, sheet ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seg
+  FROM kinds
+),
+vals AS (
+  SELECT c.*, s.row_kind, s.seg FROM coerced c
+  JOIN segs s ON s.batch_id = c.batch_id AND s.sheet = c.sheet AND s.row_no = c.row_no
+  WHERE c.col_no >= 3
+)
+SELECT t.batch_id, t.sheet, t.row_no, n.name AS "column",
+  CAST(coalesce(CASE WHEN t.row_kind = 'subtotal' THEN
+    (SELECT sum(z.number) FROM vals z WHERE z.batch_id = t.batch_id AND z.sheet = t.sheet
+       AND z.col_no = t.col_no AND z.row_kind = 'zone' AND z.seg = t.seg)
+  ELSE
+    (SELECT sum(z.number) FROM vals z WHERE z.batch_id = t.batch_id AND z.sheet = t.sheet
+       AND z.col_no = t.col_no AND z.row_kind = 'zone')
+  END, 0) AS DOUBLE) AS recomputed,
+  CAST(t.number AS DOUBLE) AS stored
+FROM vals t JOIN names n ON n.batch_id = t.batch_id AND n.sheet = t.sheet AND n.col_no = t.col_no
+WHERE t.row_kind IN ('subtotal', 'grand_total')"""
+
+REPORT_ARCHIVE_LOAD_SQL = _with(ARCHIVE_CTES) + """
+SELECT c.batch_id, c.sheet, c.row_no, k.c1 AS region, k.c2 AS zone, n.name AS "column",
+  CAST(c.number AS DOUBLE) AS value
+FROM coerced c
+JOIN kinds k ON k.batch_id = c.batch_id AND k.sheet = c.sheet AND k.row_no = c.row_no
+JOIN names n ON n.batch_id = c.batch_id AND n.sheet = c.sheet AND n.col_no = c.col_no
+WHERE c.col_no >= 3"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, for the queries whose result SQL can state."""
     return {
@@ -554,4 +661,11 @@ def oracle_queries() -> dict[str, str]:
         "run_diagnostics": RUN_DIAGNOSTICS_SQL,
         "snapshot_trend": SNAPSHOT_TREND_SQL,
         "distinct_sites_by_batch": DISTINCT_SITES_BY_BATCH_SQL,
+        "flatten_report_headers": FLATTEN_REPORT_HEADERS_SQL,
+        "dedupe_report_headers": DEDUPE_REPORT_HEADERS_SQL,
+        "drop_blank_rows": DROP_BLANK_ROWS_SQL,
+        "coerce_report_values": COERCE_REPORT_VALUES_SQL,
+        "split_totals": SPLIT_TOTALS_SQL,
+        "archive_totals": ARCHIVE_TOTALS_SQL,
+        "report_archive_load": REPORT_ARCHIVE_LOAD_SQL,
     }
