@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagewise.config import REPORTS, VALUE_COLUMNS
-from outagewise.operators import archive, crosstab, ingest, merge, tagging
+from outagewise.operators import archive, crosstab, ingest, merge, refresh, tagging
+from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
+from outagewise.session import scratch_path
 from outagewise.sources.tables import load_sources, read_table
+from outagewise.streaming import landing
 
 
 def _run(spark: SparkSession, folder: str, combine: bool = True, strict: bool = False) -> ReportRun:
@@ -318,3 +321,53 @@ def report_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     grid = _grid(spark, folder)
     names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
     return archive.report_archive_load(archive.coerce_report_values(grid), names)
+
+
+# Refresh, publishing and streams --------------------------------------------
+
+
+def changed_inputs(spark: SparkSession, folder: str, mode: str = "combined") -> DataFrame:
+    return refresh.changed_inputs(
+        read_table(spark, folder, "workbook_files"), read_table(spark, folder, "build_manifest"), mode
+    )
+
+
+def incremental_report_refresh(
+    spark: SparkSession, folder: str, mode: str = "combined"
+) -> DataFrame:
+    src = load_sources(spark, folder)
+    return refresh.incremental_report_refresh(
+        src.listing, src.sheets, read_table(spark, folder, "build_manifest"), mode
+    )
+
+
+def report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every workbook, rebuild those the manifest marks stale, read back."""
+    src = load_sources(spark, folder)
+    output = scratch_path(spark, "reports")
+    job.publish(ReportRun(src), output)
+    job.refresh(
+        spark,
+        src,
+        f"{output}/_manifest",
+        output,
+        combine=True,
+        base_manifest=read_table(spark, folder, "build_manifest"),
+    )
+    return job.published_reports(spark, output)
+
+
+def _stream(spark: SparkSession, folder: str, ingest_only: bool) -> str:
+    output = scratch_path(spark, "stream")
+    processor = landing.LandingProcessor(load_sources(spark, folder), output, ingest_only=ingest_only)
+    stream = landing.listing_stream(spark, folder, file_glob="workbook_files.parquet")
+    landing.run_landing_stream(stream, processor, f"{output}/_checkpoint")
+    return output
+
+
+def stream_outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.published_table(spark, _stream(spark, folder, False), "reports")
+
+
+def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.published_table(spark, _stream(spark, folder, True), "outage_rows")

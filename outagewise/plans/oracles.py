@@ -609,6 +609,37 @@ JOIN names n ON n.batch_id = c.batch_id AND n.sheet = c.sheet AND n.col_no = c.c
 WHERE c.col_no >= 3"""
 
 
+# Refresh selection -----------------------------------------------------------
+
+CHANGED_INPUTS_SQL = """
+SELECT path, length, modified_at FROM workbook_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM build_manifest m
+  WHERE m.status = 'ok' AND m.mode = 'combined'
+    AND m.path = f.path AND m.length = f.length AND m.modified_at = f.modified_at
+)"""
+
+INCREMENTAL_REPORT_REFRESH_SQL = """
+WITH cand AS (
+  SELECT path, length, modified_at FROM workbook_files
+  WHERE path IN (SELECT batch_id FROM source_sheets)
+),
+last AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY started_at DESC) AS rn FROM build_manifest
+  ) WHERE rn = 1
+)
+SELECT path, reason FROM (
+  SELECT c.path,
+    CASE WHEN l.path IS NULL THEN 'new'
+         WHEN l.status = 'started' THEN 'unfinished'
+         WHEN l.status = 'failed' THEN 'failed'
+         WHEN l.length <> c.length OR l.modified_at <> c.modified_at THEN 'changed'
+         WHEN l.mode <> 'combined' THEN 'mode' END AS reason
+  FROM cand c LEFT JOIN last l ON l.path = c.path
+) WHERE reason IS NOT NULL"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, for the queries whose result SQL can state."""
     return {
@@ -668,4 +699,9 @@ def oracle_queries() -> dict[str, str]:
         "split_totals": SPLIT_TOTALS_SQL,
         "archive_totals": ARCHIVE_TOTALS_SQL,
         "report_archive_load": REPORT_ARCHIVE_LOAD_SQL,
+        "changed_inputs": CHANGED_INPUTS_SQL,
+        "incremental_report_refresh": INCREMENTAL_REPORT_REFRESH_SQL,
+        "report_sink": OUTAGE_AGEING_REPORTS_SQL,
+        "stream_outage_ageing_reports": OUTAGE_AGEING_REPORTS_SQL,
+        "stream_workbook_ingest": WORKBOOK_INGEST_SQL,
     }

@@ -58,6 +58,21 @@ class ReportRun:
         self.strict = strict
         self.definitions = tuple(definitions)
 
+    def materialize(self) -> "ReportRun":
+        """Checkpoint the shared intermediates before several outputs are written.
+
+        Sheet status, site keys, report lines and workbook health feed every
+        published table; checkpointing them to the shared checkpoint folder
+        means the rows are scanned and shuffled once, and lineage is cut so a
+        lost executor does not send recomputation back to the raw rows.
+        """
+        self.__dict__["status"] = self.status.checkpoint()
+        build = self.build
+        build.__dict__["keys"] = build.keys.checkpoint()
+        self.__dict__["lines"] = self.lines.checkpoint()
+        self.__dict__["health"] = self.health.checkpoint()
+        return self
+
     # Loading -----------------------------------------------------------
 
     @cached_property
