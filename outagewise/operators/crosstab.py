@@ -90,11 +90,16 @@ def assign_reports(
 
 @dataclass
 class CellBuild:
-    """Report rows of tagged outages reduced to keys and cells."""
+    """Report rows of tagged outages reduced to keys and cells.
+
+    ``loaded`` optionally lists the ``(batch_id, tech)`` sheets whose rows
+    count; ``tagged`` may then hold rows of every technology sheet.
+    """
 
     tagged: DataFrame
     definitions: Sequence[ReportDefinition] = REPORTS
     combine: bool = True
+    loaded: DataFrame | None = None
 
     @property
     def distinct_reports(self) -> list[str]:
@@ -110,7 +115,15 @@ class CellBuild:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return report_keys(self.rows, self.distinct_reports)
+        """Site keys; with ``loaded`` (``batch_id, tech``) only those of loaded sheets.
+
+        Filtering after the aggregation lets every row be scanned once: the
+        per-sheet load status is joined to keys, not to rows.
+        """
+        keys = report_keys(self.rows, self.distinct_reports)
+        if self.loaded is not None:
+            keys = keys.join(self.loaded, ["batch_id", "tech"], "left_semi")
+        return keys
 
     @cached_property
     def flagged(self) -> DataFrame:

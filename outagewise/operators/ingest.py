@@ -181,6 +181,24 @@ def loaded_rows(tech_rows: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(tech_rows: DataFrame) -> DataFrame:
+    """Technology rows in ingest form (null tokens turned to null), not yet validated."""
+    return tech_rows.select(
+        "batch_id",
+        F.col("sheet").alias("tech"),
+        "row_no",
+        null_token_to_null("nss_id").alias("nss_id"),
+        null_token_to_null("zone").alias("zone_raw"),
+        null_token_to_null("site_sector").alias("type_raw"),
+        "ageing_hrs",
+    )
+
+
+def loaded_sheets(status: DataFrame) -> DataFrame:
+    """``(batch_id, tech)`` of the sheets that load."""
+    return status.where(F.col("status") == "loaded").select("batch_id", "tech")
+
+
 INGEST_COLUMNS = ("batch_id", "tech", "row_no", "nss_id", "zone_raw", "type_raw", "ageing_hrs")
 
 

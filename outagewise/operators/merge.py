@@ -68,40 +68,42 @@ def flag_shared_keys(
     """Mark keys of shared ids (``shared``) and each id's worst key (``winner``).
 
     ``top_rank`` is the id's highest bucket rank over its 2G and 4G keys.
-    The window groups keys by ``(batch, report, id)``: bounded groups.
+    One window groups keys by ``(batch, report, id)``; every group is bounded
+    by zones × technologies × buckets.  Keys of reports without the merge
+    (null id) form one bounded group per report and are never flagged.
     """
+    if not merge_reports:
+        return keys.select(
+            *keys.columns,
+            F.lit(False).alias("shared"),
+            F.lit(False).alias("winner"),
+            F.lit(None).cast("int").alias("top_rank"),
+        )
     eligible = F.coalesce(
         F.col("report").isin(list(merge_reports))
         & F.col("nss_id").isNotNull()
         & F.col("tech").isin(list(pair)),
         F.lit(False),
     )
-    candidates = keys.where(eligible)
-    others = keys.where(~eligible).select(
-        *keys.columns,
-        F.lit(False).alias("shared"),
-        F.lit(False).alias("winner"),
-        F.lit(None).cast("int").alias("top_rank"),
-    )
-    if not merge_reports:
-        return others
     per_id = Window.partitionBy("batch_id", "report", "nss_id")
     worst = _worst_key(pair)
-    flagged = candidates.select(
+    flagged = keys.select(
         *keys.columns,
-        F.max((F.col("tech") == F.lit(pair[0])).cast("int")).over(per_id).alias("_has_a"),
-        F.max((F.col("tech") == F.lit(pair[1])).cast("int")).over(per_id).alias("_has_b"),
-        F.max(worst).over(per_id).alias("_worst"),
-        F.max("bucket_rank").over(per_id).alias("top_rank"),
+        eligible.alias("_eligible"),
+        F.max(F.when(eligible & (F.col("tech") == F.lit(pair[0])), 1)).over(per_id).alias("_has_a"),
+        F.max(F.when(eligible & (F.col("tech") == F.lit(pair[1])), 1)).over(per_id).alias("_has_b"),
+        F.max(F.when(eligible, worst)).over(per_id).alias("_worst"),
+        F.max(F.when(eligible, F.col("bucket_rank"))).over(per_id).alias("_top"),
+    )
+    shared = F.col("_eligible") & F.coalesce(
+        (F.col("_has_a") == 1) & (F.col("_has_b") == 1), F.lit(False)
     )
-    shared = (F.col("_has_a") == 1) & (F.col("_has_b") == 1)
-    flagged = flagged.select(
+    return flagged.select(
         *keys.columns,
         shared.alias("shared"),
         (shared & (worst == F.col("_worst"))).alias("winner"),
-        "top_rank",
+        F.when(F.col("_eligible"), F.col("_top")).alias("top_rank"),
     )
-    return flagged.unionByName(others)
 
 
 def merge_flagged(flagged: DataFrame, merged_tech: str = MERGED_TECH) -> DataFrame:

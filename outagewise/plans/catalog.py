@@ -26,6 +26,13 @@ def _run(spark: SparkSession, folder: str, combine: bool = True, strict: bool =
     return ReportRun(load_sources(spark, folder), combine=combine, strict=strict)
 
 
+def _published(
+    spark: SparkSession, folder: str, combine: bool = True, strict: bool = False
+) -> ReportRun:
+    """A run whose shared intermediates are checkpointed, for multi-output queries."""
+    return _run(spark, folder, combine, strict).materialize()
+
+
 _DISTINCT = [d.name for d in REPORTS if d.counts_distinct_ids]
 _ZONE_ROW_COLUMNS = ("batch_id", "region", "zone", *VALUE_COLUMNS)
 
@@ -150,7 +157,9 @@ def union_merged_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     src = load_sources(spark, folder)
-    return plan.merge_mode_comparison(ReportRun(src, combine=True), ReportRun(src, combine=False))
+    return plan.merge_mode_comparison(
+        ReportRun(src, combine=True).materialize(), ReportRun(src, combine=False)
+    )
 
 
 # Cells and cross-tabs -------------------------------------------------------
@@ -241,31 +250,31 @@ def report_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).reports
+    return _published(spark, folder).reports
 
 
 def outage_ageing_reports_separate(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, combine=False).reports
+    return _published(spark, folder, combine=False).reports
 
 
 def outage_ageing_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, strict=True).reports
+    return _published(spark, folder, strict=True).reports
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).report_summary
+    return _published(spark, folder).report_summary
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).run_summary
+    return _published(spark, folder).run_summary
 
 
 def run_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).diagnostics
+    return _published(spark, folder).diagnostics
 
 
 def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.snapshot_trend(_run(spark, folder))
+    return plan.snapshot_trend(_published(spark, folder))
 
 
 def distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from outagewise.config import (
     ReportDefinition,
 )
 from outagewise.operators import crosstab, ingest, merge, tagging
+from outagewise.session import stage_table
 from outagewise.sources.tables import OutageSources
 
 LINE_COLUMNS = ("batch_id", "report", "row_kind", "row_order", "region", "zone", *VALUE_COLUMNS)
@@ -59,18 +61,24 @@ class ReportRun:
         self.definitions = tuple(definitions)
 
     def materialize(self) -> "ReportRun":
-        """Checkpoint the shared intermediates before several outputs are written.
+        """Checkpoint the shared intermediates before several outputs are read.
 
         Sheet status, site keys, report lines and workbook health feed every
-        published table; checkpointing them to the shared checkpoint folder
-        means the rows are scanned and shuffled once, and lineage is cut so a
-        lost executor does not send recomputation back to the raw rows.
+        published table.  The deduplicated rows are kept only while status
+        and keys are computed from them, so the rows are scanned and shuffled
+        once; the checkpoints live in the shared checkpoint folder and cut
+        lineage, so a lost executor never sends recomputation back to the
+        raw rows.
         """
-        self.__dict__["status"] = self.status.checkpoint()
-        build = self.build
-        build.__dict__["keys"] = build.keys.checkpoint()
-        self.__dict__["lines"] = self.lines.checkpoint()
-        self.__dict__["health"] = self.health.checkpoint()
+        rows = self.tech_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.__dict__["status"] = stage_table(self.status, "sheet-status")
+            build = self.build
+            build.__dict__["keys"] = stage_table(build.keys, "site-keys")
+        finally:
+            rows.unpersist()
+        self.__dict__["lines"] = stage_table(self.lines, "report-lines")
+        self.__dict__["health"] = stage_table(self.health, "workbook-health")
         return self
 
     # Loading -----------------------------------------------------------
@@ -93,9 +101,19 @@ class ReportRun:
 
     # Cells and lines ---------------------------------------------------
 
+    @cached_property
+    def tagged_all(self) -> DataFrame:
+        """Tagged rows of every technology sheet, before the per-sheet load filter."""
+        return tagging.tag_outages(ingest.typed_rows(self.tech_rows), self.sources.zone_map)
+
     @cached_property
     def build(self) -> crosstab.CellBuild:
-        return crosstab.CellBuild(self.tagged, self.definitions, self.combine)
+        return crosstab.CellBuild(
+            self.tagged_all,
+            self.definitions,
+            self.combine,
+            loaded=ingest.loaded_sheets(self.status),
+        )
 
     @cached_property
     def cells(self) -> DataFrame:

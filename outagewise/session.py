@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every report job wants; a cluster may override any of them.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/outagewise/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan once and
+    leaves a columnar table with file statistics for the planner.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
