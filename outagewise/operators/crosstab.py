@@ -323,14 +323,20 @@ def ageing_report(
     return single_report(build.cells, name)
 
 
-def report_drilldown(build: CellBuild, site_merged_rows: DataFrame) -> DataFrame:
+def report_drilldown(
+    tagged: DataFrame,
+    site_merged_rows: DataFrame,
+    definitions: Sequence[ReportDefinition] = REPORTS,
+) -> DataFrame:
     """Every report row with the cell it falls in and its source row.
 
     Site rows are taken after the merge (a ``2G+4G`` row carries its winning
-    row); the other reports' rows are their own source rows.
+    row); the other reports' rows are their own source rows.  ``tagged``
+    holds the loaded rows only.
     """
-    distinct = build.distinct_reports
-    others = build.rows.where(~F.col("report").isin(distinct)).select(
+    distinct = [d.name for d in definitions if d.counts_distinct_ids]
+    rows = assign_reports(tagged, definitions)
+    others = rows.where(~F.col("report").isin(distinct)).select(
         "batch_id",
         "report",
         F.col("tech").alias("source_tech"),

@@ -55,11 +55,17 @@ def sheet_headers(
 
 
 def technology_rows(rows: DataFrame, techs: Sequence[str] = SOURCE_TECHS) -> DataFrame:
-    """Rows of sheets named exactly as a technology, each source row once."""
+    """Rows of sheets named exactly as a technology, each source row once.
+
+    A row delivered twice is an exact copy, so ``distinct`` over the fixed
+    projection removes it.  Unlike a first-value aggregate, the distinct
+    keeps every column in its grouping, so column pruning cannot make the
+    branches that read these rows differ, and they share one shuffle.
+    """
     return (
         rows.where(F.col("sheet").isin(list(techs)))
         .select("batch_id", "sheet", "row_no", *SCAN_COLUMNS)
-        .dropDuplicates(["batch_id", "sheet", "row_no"])
+        .distinct()
     )
 
 

@@ -147,17 +147,15 @@ def split_shared_sites(
 ) -> DataFrame:
     """Every Site row with ``shared``: true for 2G/4G rows of a shared id.
 
-    The join back to keys uses the full key, so rows of one busy id spread
+    One left join on the full key: rows with a null id or outside the pair
+    never match a shared key.  The full key spreads the rows of one busy id
     over all of its cells instead of one task.
     """
     key = ["batch_id", "nss_id", "tech", "region", "zone", "bucket"]
-    candidate = F.col("nss_id").isNotNull() & F.col("tech").isin(list(pair))
     shared_keys = flags.where("shared").select(*key, F.lit(True).alias("shared"))
-    joined = site_rows_df.where(candidate).join(shared_keys, key, "left").withColumn(
+    return site_rows_df.join(shared_keys, key, "left").withColumn(
         "shared", F.coalesce(F.col("shared"), F.lit(False))
     )
-    rest = site_rows_df.where(~candidate).withColumn("shared", F.lit(False))
-    return joined.unionByName(rest)
 
 
 def merge_technologies(

@@ -335,7 +335,7 @@ class ReportRun:
 
     @cached_property
     def drilldown(self) -> DataFrame:
-        return crosstab.report_drilldown(self.build, self.merged_site_rows)
+        return crosstab.report_drilldown(self.tagged, self.merged_site_rows, self.definitions)
 
 
 def merge_mode_comparison(combined: ReportRun, separate: ReportRun) -> DataFrame:
