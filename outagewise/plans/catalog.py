@@ -17,7 +17,7 @@ from outagewise.operators import archive, crosstab, ingest, merge, refresh, tagg
 from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
-from outagewise.session import scratch_path
+from outagewise.session import has_checkpoint_root, scratch_path
 from outagewise.sources.tables import load_sources, read_table
 from outagewise.streaming import landing
 
@@ -29,8 +29,13 @@ def _run(spark: SparkSession, folder: str, combine: bool = True, strict: bool =
 def _published(
     spark: SparkSession, folder: str, combine: bool = True, strict: bool = False
 ) -> ReportRun:
-    """A run whose shared intermediates are checkpointed, for multi-output queries."""
-    return _run(spark, folder, combine, strict).materialize()
+    """A run whose shared intermediates are staged, for multi-output queries.
+
+    Staging needs the shared checkpoint folder; without one the run stays a
+    single lazy plan, which gives the same rows.
+    """
+    run = _run(spark, folder, combine, strict)
+    return run.materialize() if has_checkpoint_root(spark) else run
 
 
 _DISTINCT = [d.name for d in REPORTS if d.counts_distinct_ids]
@@ -157,9 +162,10 @@ def union_merged_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     src = load_sources(spark, folder)
-    return plan.merge_mode_comparison(
-        ReportRun(src, combine=True).materialize(), ReportRun(src, combine=False)
-    )
+    combined = ReportRun(src, combine=True)
+    if has_checkpoint_root(spark):
+        combined.materialize()
+    return plan.merge_mode_comparison(combined, ReportRun(src, combine=False))
 
 
 # Cells and cross-tabs -------------------------------------------------------

@@ -60,6 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether a shared checkpoint folder is configured for this session."""
+    sc = spark.sparkContext
+    return bool(
+        sc.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir")
+    )
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/outagewise/{name}-{uuid.uuid4().hex}"
