@@ -386,3 +386,28 @@ def stream_outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return landing.published_table(spark, _stream(spark, folder, True), "outage_rows")
+
+
+# Building blocks exposed on their own ---------------------------------------
+
+
+def tag_technology(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded source row with the technology its sheet name gives it."""
+    return _run(spark, folder).ingested.select(
+        "batch_id", F.col("tech").alias("sheet"), "row_no", "tech"
+    )
+
+
+def bucket_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of every age bucket seen in loaded rows: 0 freshest to 4 oldest."""
+    return _run(spark, folder).tagged.select("bucket", "bucket_rank").distinct()
+
+
+def report_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """An archive of finished report sheets as one long table of data-row values."""
+    return report_archive_load(spark, folder)
+
+
+def all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All four reports of every workbook in one run, totals included."""
+    return outage_ageing_reports(spark, folder)

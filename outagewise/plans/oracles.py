@@ -640,6 +640,11 @@ SELECT path, reason FROM (
 ) WHERE reason IS NOT NULL"""
 
 
+TAG_TECHNOLOGY_SQL = _with(INGEST_CTES) + "SELECT batch_id, tech AS sheet, row_no, tech FROM ingested"
+
+BUCKET_RANK_SQL = _with(INGEST_CTES) + "SELECT DISTINCT bucket, bucket_rank FROM tagged"
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per query name, for the queries whose result SQL can state."""
     return {
@@ -704,4 +709,8 @@ def oracle_queries() -> dict[str, str]:
         "report_sink": OUTAGE_AGEING_REPORTS_SQL,
         "stream_outage_ageing_reports": OUTAGE_AGEING_REPORTS_SQL,
         "stream_workbook_ingest": WORKBOOK_INGEST_SQL,
+        "tag_technology": TAG_TECHNOLOGY_SQL,
+        "bucket_rank": BUCKET_RANK_SQL,
+        "report_archive_scan": REPORT_ARCHIVE_LOAD_SQL,
+        "all_reports": OUTAGE_AGEING_REPORTS_SQL,
     }
