@@ -43,7 +43,10 @@ def sheet_headers(
     required: Sequence[str] = REQUIRED_HEADERS,
     id_header: str = ID_HEADER,
 ) -> DataFrame:
-    """Per sheet: whether the stripped headers hold the required and id columns."""
+    """Per sheet: whether the stripped headers hold the required and id columns.
+
+    ``(batch_id, sheet)`` names one sheet of the listing.
+    """
     stripped = F.transform("headers", lambda h: strip_ws(h))
     header_ok = reduce(lambda a, b: a & b, [_has_header(stripped, h) for h in required])
     return sheets.select(
@@ -51,7 +54,7 @@ def sheet_headers(
         "sheet",
         header_ok.alias("header_ok"),
         _has_header(stripped, id_header).alias("has_id"),
-    ).dropDuplicates(["batch_id", "sheet"])
+    )
 
 
 def technology_rows(rows: DataFrame, techs: Sequence[str] = SOURCE_TECHS) -> DataFrame:
@@ -88,11 +91,12 @@ def workbook_scan(
 
 
 def readable_batches(listing: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Listed workbooks that could be opened: those with at least one sheet."""
-    return (
-        listing.select(F.col("path").alias("batch_id"))
-        .join(sheets.select("batch_id"), "batch_id", "left_semi")
-        .distinct()
+    """Listed workbooks that could be opened: those with at least one sheet.
+
+    Listing paths are unique, and a semi-join never repeats a row.
+    """
+    return listing.select(F.col("path").alias("batch_id")).join(
+        sheets.select("batch_id"), "batch_id", "left_semi"
     )
 
 
@@ -112,8 +116,7 @@ def sheet_status(
 
     One row per readable workbook and technology: ``status`` is ``missing``,
     ``empty``, ``failed`` or ``loaded``; ``n_rows`` counts distinct source rows
-    of a loaded sheet; ``batch_loads`` says whether any sheet of the workbook
-    loads; ``has_id`` whether a loaded sheet carries the id column.
+    of a loaded sheet; ``has_id`` whether a loaded sheet carries the id column.
     ``tech_rows`` is the output of :func:`technology_rows`.
     """
     grid = readable_batches(listing, sheets).select(
@@ -152,13 +155,11 @@ def sheet_status(
         F.coalesce(F.col("has_id"), F.lit(False)).alias("has_id"),
     )
     loaded = F.col("status") == F.lit("loaded")
-    per_batch = Window.partitionBy("batch_id")
     return out.select(
         "batch_id",
         "tech",
         "status",
         F.when(loaded, F.col("rows_seen")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
-        F.max(loaded).over(per_batch).alias("batch_loads"),
         "header_ok",
         "bad_ageing",
         (loaded & F.col("has_id")).alias("has_id"),
@@ -166,8 +167,18 @@ def sheet_status(
 
 
 def load_diagnostics(status: DataFrame) -> DataFrame:
-    """The public view of :func:`sheet_status`."""
-    return status.select("batch_id", "tech", "status", "n_rows", "batch_loads")
+    """Sheet status with ``batch_loads``: whether any sheet of the workbook loads.
+
+    The window holds the three technology rows of one workbook.
+    """
+    per_batch = Window.partitionBy("batch_id")
+    return status.select(
+        "batch_id",
+        "tech",
+        "status",
+        "n_rows",
+        F.max(F.col("status") == F.lit("loaded")).over(per_batch).alias("batch_loads"),
+    )
 
 
 def loaded_rows(tech_rows: DataFrame, status: DataFrame) -> DataFrame:

@@ -34,14 +34,8 @@ TAGGED_COLUMNS = (
 
 
 def region_map(zone_map: DataFrame) -> DataFrame:
-    """One region per zone, broadcast when the map is provably small.
-
-    The size check reads the raw map (a scan, no shuffle); deduplicating by
-    zone can only shrink it.
-    """
-    raw = zone_map.where(F.col("zone").isNotNull())
-    dim = raw.groupBy("zone").agg(F.min("region").alias("region"))
-    return F.broadcast(dim) if broadcast_if_small(raw) is not raw else dim
+    """The zone map (one region per zone), broadcast when provably small."""
+    return broadcast_if_small(zone_map.where(F.col("zone").isNotNull()).select("zone", "region"))
 
 
 def tag_outages(ingested: DataFrame, zone_map: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ grid AS (
   CROSS JOIN (VALUES ('2G'), ('4G'), ('5G')) t(tech)
 ),
 hdr AS (
-  SELECT DISTINCT ON (batch_id, sheet) batch_id, sheet,
+  SELECT batch_id, sheet,
     coalesce(list_contains(list_transform(headers, lambda h: {_strip('h')}), 'ZONE'), false)
     AND coalesce(list_contains(list_transform(headers, lambda h: {_strip('h')}), 'SITE/SECTOR'), false)
     AND coalesce(list_contains(list_transform(headers, lambda h: {_strip('h')}), 'AGEING in Hrs'), false)
@@ -117,8 +117,7 @@ tagged AS (
       AS bucket_rank,
     z.region
   FROM pre_tag p
-  LEFT JOIN (SELECT zone, min(region) AS region FROM zone_regions GROUP BY zone) z
-    ON z.zone = p.zone
+  LEFT JOIN zone_regions z ON z.zone = p.zone
 ),
 site AS (
   SELECT * FROM tagged
