@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,4 +60,3 @@ def test_null_tokens(spark):
 
 def test_strip_keeps_inner_spaces(spark):
     assert _one(spark, ["  A  B  "], T.StringType(), strip_ws) == ["A  B"]
-    assert not math.isnan(0.0)

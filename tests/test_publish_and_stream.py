@@ -5,11 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
 from outagewise.plans import job
 from outagewise.plans.reports import ReportRun
-from outagewise.sources.tables import SCHEMAS, OutageSources
+from outagewise.sources.tables import SCHEMAS
 from outagewise.streaming import LandingProcessor, listing_stream, run_landing_stream
 from outagewise.streaming.landing import published_table
 from tests.builders import EDGE_ROWS, make_sources
