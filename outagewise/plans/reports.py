@@ -61,14 +61,14 @@ class ReportRun:
         self.definitions = tuple(definitions)
 
     def materialize(self) -> "ReportRun":
-        """Checkpoint the shared intermediates before several outputs are read.
-
-        Sheet status, site keys, report lines and workbook health feed every
-        published table.  The deduplicated rows are kept only while status
-        and keys are computed from them, so the rows are scanned and shuffled
-        once; the checkpoints live in the shared checkpoint folder and cut
-        lineage, so a lost executor never sends recomputation back to the
-        raw rows.
+        """Stage the shared intermediates before several outputs are read.
+
+        Sheet status, site keys and report lines feed every published table
+        (workbook health is a small aggregate of the first two).  The
+        deduplicated rows are kept only while status and keys are computed
+        from them, so the rows are scanned and shuffled once.  The staged
+        tables live in the shared checkpoint folder and cut lineage, so a
+        lost executor never sends recomputation back to the raw rows.
         """
         rows = self.tech_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -78,7 +78,6 @@ class ReportRun:
         finally:
             rows.unpersist()
         self.__dict__["lines"] = stage_table(self.lines, "report-lines")
-        self.__dict__["health"] = stage_table(self.health, "workbook-health")
         return self
 
     # Loading -----------------------------------------------------------
