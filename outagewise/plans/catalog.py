@@ -45,38 +45,46 @@ _ZONE_ROW_COLUMNS = ("batch_id", "region", "zone", *VALUE_COLUMNS)
 
 
 def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of sheets named exactly 2G, 4G or 5G, each once, with a header check."""
     src = load_sources(spark, folder)
     return ingest.workbook_scan(src.sheets, src.rows)
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet's header cells stripped of surrounding white space."""
     return ingest.normalize_headers(read_table(spark, folder, "source_sheets"))
 
 
 def required_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable workbook, each technology sheet it lacks."""
     src = load_sources(spark, folder)
     return ingest.required_sheets(src.listing, src.sheets)
 
 
 def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed workbook: readable, missing technology sheets, accepted."""
     src = load_sources(spark, folder)
     return ingest.upload_validation(src.listing, src.sheets)
 
 
 def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Load status and row count of each readable workbook's 2G, 4G and 5G sheet."""
     return ingest.load_diagnostics(_run(spark, folder).status)
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated, deduplicated outage rows of every loaded sheet."""
     return _run(spark, folder).ingested
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows of all technology sheets stacked, with whether the sheet had an id column."""
     run = _run(spark, folder)
     return ingest.union_sources(run.tech_rows, run.status)
 
 
 def duplicate_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook and sheet, how many source rows were delivered more than once."""
     return ingest.duplicate_delivery_audit(read_table(spark, folder, "outage_rows"))
 
 
@@ -84,22 +92,27 @@ def duplicate_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows with cleaned zone, asset type, age bucket, bucket rank and region."""
     return _run(spark, folder).tagged
 
 
 def clean_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw zone text with its cleaned zone."""
     return tagging.clean_zone_values(read_table(spark, folder, "outage_rows"))
 
 
 def normalize_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw SITE/SECTOR text with its asset type."""
     return tagging.normalize_type_values(read_table(spark, folder, "outage_rows"))
 
 
 def bucket_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct age in hours with its bucket and rank."""
     return tagging.bucket_ageing_values(read_table(spark, folder, "outage_rows"))
 
 
 def region_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The region of every cleaned zone seen in loaded rows."""
     return tagging.region_lookup(_run(spark, folder).tagged)
 
 
@@ -107,28 +120,33 @@ _FILTER_COLUMNS = ("batch_id", "tech", "row_no", "zone", "region", "asset_type",
 
 
 def filter_mapped_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows whose zone maps to a region (the mapped reports' input)."""
     return tagging.filter_mapped_zones(_run(spark, folder).tagged).select(*_FILTER_COLUMNS)
 
 
 def filter_no_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows whose zone is the NOZONE sentinel, labelled with region NOZONE."""
     return tagging.filter_no_zone(_run(spark, folder).tagged).select(*_FILTER_COLUMNS)
 
 
 def filter_asset_type(
     spark: SparkSession, folder: str, types: list[str] | None = ("SITE",)
 ) -> DataFrame:
+    """Loaded rows of the listed asset types (default SITE)."""
     return tagging.filter_asset_type(_run(spark, folder).tagged, types).select(
         "batch_id", "tech", "row_no", "asset_type"
     )
 
 
 def filter_valid_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows whose age falls in a bucket."""
     return tagging.filter_valid_ageing(_run(spark, folder).tagged).select(
         "batch_id", "tech", "row_no", "ageing_hrs", "bucket"
     )
 
 
 def unmapped_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones that fall out of every report, with their row counts and raw spellings."""
     return tagging.unmapped_zone_audit(_run(spark, folder).tagged)
 
 
@@ -136,10 +154,12 @@ def unmapped_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_site_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook, the site ids down on both 2G and 4G."""
     return merge.shared_site_ids(_run(spark, folder).site_flags)
 
 
 def split_shared_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Site row, marked when it belongs to a shared id's 2G or 4G rows."""
     run = _run(spark, folder)
     return merge.split_shared_sites(run.site_rows, run.site_flags).select(
         "batch_id", "tech", "row_no", "nss_id", "shared"
@@ -147,20 +167,24 @@ def split_shared_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worst_row_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shared id, the row whose zone and bucket its 2G+4G row takes."""
     return merge.worst_row_per_site(_run(spark, folder).site_flags)
 
 
 def merge_technologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Site rows after the 2G+4G merge."""
     return _run(spark, folder).merged_site_rows
 
 
 def union_merged_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Untouched Site rows plus the merged 2G+4G rows."""
     return _run(spark, folder).merged_site_rows.select(
         "batch_id", "tech", "row_no", "nss_id", "zone", "bucket"
     )
 
 
 def merge_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook, Site totals with and without the merge, shared ids and zone ties."""
     src = load_sources(spark, folder)
     combined = ReportRun(src, combine=True)
     if has_checkpoint_root(spark):
@@ -172,42 +196,52 @@ def merge_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per cell of the Sector, Small Cell and No Zone reports."""
     return crosstab.count_rows(_run(spark, folder).cells, _DISTINCT)
 
 
 def count_distinct_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct site ids per cell of the Site report, after the merge."""
     return crosstab.count_distinct_sites(_run(spark, folder).cells, _DISTINCT)
 
 
 def zones_present(spark: SparkSession, folder: str) -> DataFrame:
+    """The (region, zone) pairs of each report of each workbook."""
     return crosstab.zones_present(_run(spark, folder).cells)
 
 
 def technologies_present(spark: SparkSession, folder: str) -> DataFrame:
+    """The technologies of each report, in block order."""
     return crosstab.technologies_present(_run(spark, folder).cells)
 
 
 def dense_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report cell, zero-filled over present zones and technologies and all buckets."""
     return crosstab.dense_cells(_run(spark, folder).cells)
 
 
 def ageing_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zone of each report with a column per technology and bucket."""
     return crosstab.ageing_pivot(_run(spark, folder).cells)
 
 
 def technology_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and present technology, the sum of its five buckets."""
     return crosstab.technology_totals(_run(spark, folder).cells)
 
 
 def region_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report column summed per region, in long form."""
     return crosstab.region_subtotals(_run(spark, folder).lines)
 
 
 def grand_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report column summed over all zones, in long form."""
     return crosstab.grand_total(_run(spark, folder).lines)
 
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of every zone, subtotal and grand-total line in its report."""
     return crosstab.report_order(_run(spark, folder).lines)
 
 
@@ -218,22 +252,27 @@ def _one_report(spark: SparkSession, folder: str, name: str, combine: bool = Tru
 
 
 def site_report_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sites down per zone, technology and bucket, 2G+4G merged."""
     return _one_report(spark, folder, "Site", combine=True)
 
 
 def site_report_separate(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sites down per zone, technology and bucket, 2G and 4G kept apart."""
     return _one_report(spark, folder, "Site", combine=False)
 
 
 def sector_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector outage rows per zone, technology and bucket."""
     return _one_report(spark, folder, "Sector")
 
 
 def small_cell_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Small-cell outage rows per zone, technology and bucket."""
     return _one_report(spark, folder, "Small Cell")
 
 
 def no_zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Outage rows without a zone, per technology and bucket."""
     return _one_report(spark, folder, "No Zone")
 
 
@@ -244,11 +283,13 @@ def ageing_report(
     nozone_only: bool = False,
     combine: bool = True,
 ) -> DataFrame:
+    """Any cross-tab from a type filter, a no-zone flag and a merge flag."""
     tagged = _run(spark, folder).tagged
     return crosstab.ageing_report(tagged, types, nozone_only, combine).select(*_ZONE_ROW_COLUMNS)
 
 
 def report_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """The source row behind every count of every report."""
     return _run(spark, folder).drilldown
 
 
@@ -256,42 +297,52 @@ def report_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The four finished reports of every good workbook, 2G+4G merged."""
     return _published(spark, folder).reports
 
 
 def outage_ageing_reports_separate(spark: SparkSession, folder: str) -> DataFrame:
+    """The four finished reports without the 2G+4G merge."""
     return _published(spark, folder, combine=False).reports
 
 
 def outage_ageing_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The four reports only for workbooks holding all three technology sheets."""
     return _published(spark, folder, strict=True).reports
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook and report: zones, sum of technology totals, has_data."""
     return _published(spark, folder).report_summary
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook: rows loaded, reports with data in order, warnings."""
     return _published(spark, folder).run_summary
 
 
 def run_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loading or build problem, one row each, with code and severity."""
     return _published(spark, folder).diagnostics
 
 
 def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot day, report and bucket: grand totals summed over that day's workbooks."""
     return plan.snapshot_trend(_published(spark, folder))
 
 
 def distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sites down per workbook and technology over all zones and buckets."""
     return plan.distinct_sites_by_batch(_run(spark, folder).tagged)
 
 
 def approx_distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct sites per workbook and technology."""
     return plan.approx_distinct_sites_by_batch(_run(spark, folder).tagged)
 
 
 def approx_site_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimates of the Site report's distinct-id cells."""
     return plan.approx_site_counts(_run(spark, folder))
 
 
@@ -304,22 +355,27 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat name per column of each archived report sheet."""
     return archive.flatten_report_headers(_grid(spark, folder))
 
 
 def dedupe_report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened archive column names, repeats numbered."""
     return archive.dedupe_report_headers(archive.flatten_report_headers(_grid(spark, folder)))
 
 
 def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of archived report sheets holding at least one value."""
     return archive.drop_blank_rows(_grid(spark, folder))
 
 
 def coerce_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived report cells as typed labels and numbers."""
     return archive.coerce_report_values(_grid(spark, folder))
 
 
 def split_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived report rows classified as zone, subtotal or grand total."""
     coerced = archive.coerce_report_values(_grid(spark, folder))
     return archive.split_totals(coerced).select(
         "batch_id", "sheet", "row_no", "row_kind", "preview_total"
@@ -327,12 +383,14 @@ def split_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed subtotal and grand-total values of archived reports."""
     grid = _grid(spark, folder)
     names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
     return archive.archive_totals(archive.coerce_report_values(grid), names)
 
 
 def report_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived report data rows in long form under unique column names."""
     grid = _grid(spark, folder)
     names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
     return archive.report_archive_load(archive.coerce_report_values(grid), names)
@@ -342,6 +400,7 @@ def report_archive_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_inputs(spark: SparkSession, folder: str, mode: str = "combined") -> DataFrame:
+    """Listed workbooks without a successful build of the same content and mode."""
     return refresh.changed_inputs(
         read_table(spark, folder, "workbook_files"), read_table(spark, folder, "build_manifest"), mode
     )
@@ -350,6 +409,7 @@ def changed_inputs(spark: SparkSession, folder: str, mode: str = "combined") ->
 def incremental_report_refresh(
     spark: SparkSession, folder: str, mode: str = "combined"
 ) -> DataFrame:
+    """Readable workbooks needing a build, with the reason."""
     src = load_sources(spark, folder)
     return refresh.incremental_report_refresh(
         src.listing, src.sheets, read_table(spark, folder, "build_manifest"), mode
@@ -381,10 +441,12 @@ def _stream(spark: SparkSession, folder: str, ingest_only: bool) -> str:
 
 
 def stream_outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished reports kept current by a stream of landing workbooks."""
     return landing.published_table(spark, _stream(spark, folder, False), "reports")
 
 
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The outage rows kept current by a stream of landing workbooks."""
     return landing.published_table(spark, _stream(spark, folder, True), "outage_rows")
 
 
