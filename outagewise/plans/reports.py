@@ -290,8 +290,14 @@ class ReportRun:
             F.array(*[F.when(F.col(f"_w{i}"), F.lit(n)) for i, n in enumerate(names)]),
             lambda x: x.isNotNull(),
         )
+        # Warnings of a good workbook: its skipped sheets (a missing sheet is an
+        # error in strict mode) and its empty reports, as listed in diagnostics.
+        skipped = F.col("status") != "loaded"
+        if self.strict:
+            skipped = skipped & (F.col("status") != "missing")
+        sheet_warnings = self.status.where(skipped).select("batch_id")
         warnings = (
-            self.diagnostics.where(F.col("severity") == "warning")
+            sheet_warnings.unionByName(self.empty_reports.select("batch_id"))
             .groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("n_warnings"))
         )
