@@ -12,59 +12,80 @@ a length that a third of all pieces share is ranked by many tasks.
 
 from __future__ import annotations
 
-import os
+import json
+import sys
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from outagewise.llm.text import map_texts
 from outagewise.session import stage_table
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-# Words whose token ids a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
 # Pieces of one length that one task ranks.
 RANKED_PER_TASK = 100_000
 
+# How byte-level BPE splits a text before merging bytes.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+
 PIECES = "pieces array<struct<piece:int,start:long,length:int,ids:binary>>"
 
 
-class WordTokenizer:
-    """Token ids of whole texts as packed little-endian unsigned 32-bit numbers.
+def load_byte_bpe(tokenizer_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
-    A byte-level BPE vocabulary always starts a new token at a space that a
-    visible character follows, so the text between two such spaces has the
-    same ids everywhere.  Its ids are looked up once and then remembered.
+    The file writes bytes as printable characters: those that are printable
+    stand for themselves, the others follow from U+0100 on.
     """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        saved = json.load(file)
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [c for c in range(256) if c not in printable]
+    to_byte = {chr(c): c for c in printable} | {chr(256 + i): c for i, c in enumerate(others)}
+    special = {token["content"]: token["id"] for token in saved["added_tokens"]}
+    return tiktoken.Encoding(
+        "byte-level",
+        pat_str=SPLIT_PATTERN,
+        mergeable_ranks={
+            bytes(map(to_byte.__getitem__, token)): token_id
+            for token, token_id in saved["model"]["vocab"].items()
+            if token not in special
+        },
+        special_tokens=special,
+    )
 
-    def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+class TextEncoder:
+    """Token ids of whole texts as packed little-endian unsigned 32-bit numbers.
 
-    def _encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        import numpy as np
+    ``tiktoken`` gives the ids of the ``tokenizers`` library at six times the
+    speed, but gives up on white space of a million characters and more; such
+    texts go to ``tokenizers`` itself.
+    """
 
-        for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoded.ids, "<u4").tobytes()
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer_file = tokenizer_file
+        self.encoding = load_byte_bpe(tokenizer_file)
 
     def ids(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if "" in words or any(word[:1].isspace() for word in words):
-            return next(self._encode([text]))
-        new = list({word for word in words if word not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set(words))
-        if new:
-            self.known.update(zip(new, self._encode([" " + word for word in new])))
-        start = next(self._encode([first])) if first else b""
-        return start + b"".join(map(self.known.__getitem__, words))
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            tokenizer = Tokenizer.from_file(self.tokenizer_file)
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
 
 def _cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
@@ -94,10 +115,9 @@ def token_pieces(
     """
 
     def prepare() -> Callable[[bytes | None], tuple]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         end = END_OF_DOCUMENT.to_bytes(4, "little")
-        return lambda text: (_cut(tokenizer.ids((text or b"").decode()) + end, capacity),)
+        return lambda text: (_cut(encoder.ids((text or b"").decode()) + end, capacity),)
 
     new = ("piece", "start", "length", "ids", "pieces", "text")
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]

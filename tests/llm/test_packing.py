@@ -10,7 +10,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from outagewise.llm.packing import WordTokenizer, pack_documents, pack_pieces, plan_slots, token_pieces
+from outagewise.llm.packing import (
+    TextEncoder,
+    pack_documents,
+    pack_pieces,
+    plan_slots,
+    token_pieces,
+)
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -19,14 +25,15 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer_file):
+def test_ids_match_the_tokenizers_library(tokenizer_file):
     rng = random.Random(5)
-    own, whole = WordTokenizer(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    own, whole = TextEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
     parts = [" ", "  ", "\n", "\t", "'s", "don't", "é", "漢字", "12", "!?", "<|endoftext|>", "word", " ", "\x1c", "\x85", " x", "🙂"]
     texts = [t or "" for t in ODD_TEXTS.values()]
+    texts += [" " * 3_000_000 + "x"]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
     for text in texts:
-        assert list(np.frombuffer(own.ids(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids, repr(text)
+        assert list(np.frombuffer(own.ids(text), "<u4")) == whole.encode(text, add_special_tokens=False).ids, repr(text[:99])
 
 
 def test_plan_is_best_fit_and_gives_each_piece_its_own_slot():
