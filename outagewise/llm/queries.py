@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from outagewise.llm import (
     decontamination,
     line_dedup,
+    near_dedup,
     packing,
     quality_classifier,
     quality_rules,
+    substring_dedup,
 )
 
 
@@ -104,3 +106,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles are at least 85 % alike."""
+    groups = near_dedup.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 35-word sequences that occur more than once."""
+    cleaned = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

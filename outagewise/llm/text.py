@@ -11,7 +11,9 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,35 +39,53 @@ def hash_pair(value: Column) -> list[Column]:
 def map_texts(
     docs: DataFrame,
     schema: str | StructType,
-    prepare: Callable[[], Callable[[bytes | None], Sequence[Any]]],
+    prepare: Callable[[], Callable[..., Sequence[Any]]],
     keep: Iterable[str] | None = None,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Add columns computed from each row's whole ``text``.
 
     ``prepare`` runs once per task and returns the function that maps one text
-    (UTF-8 bytes, or None) to the values of ``schema``.  ``keep`` names the
+    (UTF-8 bytes, or None), and the values of the columns in ``more``, to the
+    values of ``schema``.  ``keep`` names the
     columns of ``docs`` to carry along, all by default; a kept column with the
     name of a new one gives way to it.
     """
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     taken = {field.name.lower() for field in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
-    source = docs.select(*kept, F.col("text").cast("binary").alias("text to map"))
-    result = StructType([*source.schema.fields[:-1], *added.fields])
+    inputs = [F.col("text").cast("binary"), *map(F.col, more)]
+    source = docs.select(*kept, *[c.alias(f"input {i}") for i, c in enumerate(inputs)])
+    result = StructType([*source.schema.fields[: len(kept)], *added.fields])
     types = [field.type for field in to_arrow_schema(added)]
     names = [field.name for field in result]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
         for batch in batches:
-            rows = [measure(text.as_py()) for text in batch.column(len(kept))]
+            values = zip(*batch.columns[len(kept) :])
+            rows = [measure(*[value.as_py() for value in row]) for row in values]
             columns = zip(*rows) if rows else [[] for _ in types]
-            made = [pa.array(values, kind) for values, kind in zip(columns, types)]
+            made = [pa.array(column, kind) for column, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], names=names)
 
     return source.mapInArrow(run, result)
 
 
+class WordHashes:
+    """64-bit hashes of words, remembered for the words seen lately."""
+
+    def __init__(self, remembered: int = 500_000) -> None:
+        self.remembered = remembered
+        self.known: dict[bytes, int] = {}
+
+    def __call__(self, words: Sequence[bytes]) -> np.ndarray:
+        if len(self.known) > self.remembered:
+            self.known = {}
+        known, digest = self.known, xxhash.xxh3_64_intdigest
+        return np.array([known.get(w) or known.setdefault(w, digest(w)) for w in words], np.uint64)
+
+
 def repeated_words(words: Sequence[bytes]) -> int:
     """Words that lie in a 3-word window found at least twice in ``words``."""
     windows = list(zip(words, words[1:], words[2:]))
