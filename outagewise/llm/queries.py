@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagewise.llm import (
+    captures,
     decontamination,
     line_dedup,
     near_dedup,
@@ -21,7 +22,10 @@ from outagewise.llm import (
     quality_classifier,
     quality_rules,
     substring_dedup,
+    token_counts,
+    url_filter,
 )
+from outagewise.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +122,52 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 35-word sequences that occur more than once."""
     cleaned = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def redacted_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after redacting private data."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file(), ["doc_id", "text"])
+    edited = token_counts.count_after_edits(counted, tokenizer_file(), keep=["doc_id", "n_tokens"])
+    return edited.select(
+        "doc_id",
+        "n_tokens",
+        "n_edits",
+        "n_tokens_after",
+        "n_encoded_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, found by its URL and read back."""
+    pages = _table(spark, folder, "pages")
+    archives = scratch_path(spark, "archives")
+    index = captures.CaptureIndex(captures.write_archives(pages, archives))
+    return captures.read_records(index.locate(pages), archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+# Hosts and paths that people have decided on.
+CURATED_URLS = (
+    url_filter.UrlRule("block", "net", "/"),
+    url_filter.UrlRule("allow", "example.net", "/en/"),
+    url_filter.UrlRule("block", "example.com", "/de/"),
+    url_filter.UrlRule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed.
+
+    The curated rules come first.  The others are mined from the labels that
+    share a page's id; a page is bad if it is labelled toxic or of low quality.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    labels = _table(spark, folder, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+    )
+    mined = url_filter.mine_rules(pages.join(labels, "page_id"))
+    return url_filter.judge_urls(pages, CURATED_URLS, mined).select(
+        "page_id", "host", "path", "rule", "verdict", F.array_join("matched", " ").alias("matched")
+    )
