@@ -5,13 +5,16 @@
    bitmap.  Equal values cancel out, so the bits in which two sketches differ
    tell how many values differ, most precisely for similar texts.
 2. Texts with equal sets form one class, and only its first document goes on.
-3. Classes that share a band are candidates.  In each band all meet the member
-   that shares most bands with others, usually the text the rest was copied
-   from; members left outside the largest component then meet all others.  So
-   a group of near copies takes about as many comparisons as it has members,
-   and no pair of a band that could join two components is left out.
-4. Candidates whose sketches differ too much are dropped; the rest is compared
-   on the full shingle sets.  Linked classes form the groups.
+3. Classes that share a band are candidates.  They aren't all compared with each
+   other: in each band all meet one centre, the member that shares most bands
+   with others and is usually the text that the rest was copied from.  Copies
+   that stay apart from it can only be alike if they share shingles that the
+   centre lacks, or if one of them is smaller than the centre.  So they are
+   dealt into blocks by those shingles, and the blocks are treated like bands.
+   A group of near copies takes about as many comparisons as it has members,
+   and no link between members of a band is lost.
+4. Compared classes whose sketches differ too much are no link; the others are
+   checked on their full shingle sets.  Linked classes form the groups.
 
 Signatures use enough bands to miss a pair at the threshold about once in a
 million.
@@ -24,7 +27,7 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagewise.llm.components import connected_components
@@ -34,8 +37,8 @@ from outagewise.session import stage_table
 BAND_ROWS = 4
 MISSED = 1e-6
 SKETCH_BITS = 256
-# Members of a band outside its largest component that meet the rest per round.
-LEADS = 64
+# Blocks up to this size are compared pair by pair.
+SMALL_BLOCK = 64
 
 SIGNATURE = "n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -144,20 +147,65 @@ def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int)
     )
 
 
-def _stragglers(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members with their component, in bands that span several; ``led`` marks
-    those outside the band's largest component that are next to meet the rest."""
-    found = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", "degree", F.coalesce("component", "doc").alias("component")
+def _component(doc: str) -> Column:
+    return F.coalesce("component", doc).alias("component")
+
+
+def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows (block, doc, ...) of blocks whose members aren't all linked."""
+    columns = blocks.columns
+    known = blocks.join(components.toDF("doc", "component"), "doc", "left").select(*columns, _component("doc"))
+    apart = known.groupBy("block").agg((F.min("component") != F.max("component")).alias("apart"))
+    return known.join(apart.where("apart").select("block"), "block").select(*columns, "component")
+
+
+def _pairs(blocks: DataFrame, centres: DataFrame) -> DataFrame:
+    """All pairs of small blocks, and blocks without a new centre."""
+    rest = blocks.join(centres.select("block"), "block", "left_anti").select("block", "doc", "component")
+    return (
+        rest.toDF("block", "a", "part_a")
+        .join(rest.toDF("block", "b", "part_b"), "block")
+        .where("a < b and part_a != part_b")
+        .select("a", "b")
     )
-    sizes = found.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
+
+
+def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """What the members of unlinked groups have that their centre lacks."""
+    return (
+        groups.join(sets.toDF("block", "centre_set"), "block")
+        .join(sets.toDF("doc", "own_set"), "doc")
+        .select(
+            "block",
+            "doc",
+            "component",
+            F.size("own_set").alias("size"),
+            F.size("centre_set").alias("centre_size"),
+            F.array_except("own_set", "centre_set").alias("added"),
+        )
+        .withColumn("common", F.col("size") - F.size("added"))
+    )
+
+
+def _smaller_partners(deviations: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can be alike by what both share with the centre alone.
+
+    Both must share enough with the centre for their joint size, which only a
+    partner smaller than the centre allows to one that the centre isn't like.
+    """
+    largest = F.floor(F.col("common") * (100 + percent) / percent - F.col("size"))
+    sizes = F.sequence(F.ceil(F.col("size") * percent / 100), F.least(largest, F.col("centre_size") - 1))
+    possible = F.ceil(F.col("size") * percent / 100) <= F.least(largest, F.col("centre_size") - 1)
+    asking = deviations.where(possible).select(
+        "block", F.col("doc").alias("a"), F.col("component").alias("other"), F.explode(sizes).alias("size"),
+        F.col("size").alias("own_size"),
+    )
+    return (
+        asking.join(deviations.select("block", "size", "doc", "component", "common"), ["block", "size"])
+        .where(F.col("component") != F.col("other"))
+        .where(F.col("common") * (100 + percent) >= percent * (F.col("size") + F.col("own_size")))
+        .select("a", F.col("doc").alias("b"))
     )
-    mixed = found.join(largest.where("parts > 1"), "band")
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "doc"))
-    leads = mixed.where("component != largest").withColumn("rank", rank).where(F.col("rank") <= LEADS)
-    return mixed.select("band", "doc", "component"), leads.select("band", "doc", "component")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -195,31 +243,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     sketches = classes.select("doc", "sketch").join(degrees.select("doc"), "doc", "left_semi")
 
-    centres = members.groupBy("band").agg(F.max_by("doc", F.struct("degree", -F.col("doc"))).alias("centre"))
-    pairs = members.join(centres, "band").select(F.col("centre").alias("a"), F.col("doc").alias("b"))
-    links = stage_table(_links(pairs, sketches, sets, percent), "near-links")
-    components = connected_components(links)
-    while True:
-        mixed, leads = (stage_table(part, "stragglers") for part in _stragglers(members, components))
-        if leads.isEmpty():
-            break
-        others = mixed.toDF("band", "b", "component_b")
-        pairs = leads.join(others, "band").where(F.col("component") != F.col("component_b"))
-        found = stage_table(
-            _links(pairs.select(F.col("doc").alias("a"), "b"), sketches, sets, percent), "near-links"
+    blocks = members.select(F.col("band").alias("block"), "doc", "degree", F.col("doc").alias("component"))
+    used = degrees.select("doc").where("false")
+    links = used.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    components = links.toDF("node", "component")
+    smallest = 0
+    while not blocks.isEmpty():
+        fresh = blocks.join(used, "doc", "left_anti")
+        centres = fresh.groupBy("block").agg(F.max_by("doc", F.struct("degree", -F.col("doc"))).alias("centre"))
+        large = blocks.groupBy("block").count().where(F.col("count") > smallest)
+        centres = centres.join(large.select("block"), "block", "left_semi")
+        centres = stage_table(centres, "centres")
+        stars = stage_table(
+            blocks.join(centres, "block").where("doc != centre").select("centre", "doc", "degree").distinct(),
+            "stars",
         )
-        members = stage_table(
-            members.join(mixed.select("band").distinct(), "band", "left_semi").join(
-                leads, ["band", "doc"], "left_anti"
-            ),
-            "members",
+        pairs = stars.select("centre", "doc").toDF("a", "b").union(_pairs(blocks, centres))
+        found = stage_table(_links(pairs, sketches, sets, percent), "near-links")
+        links = links.union(found)
+        components = connected_components(links)
+
+        groups = _mixed(stars.withColumnRenamed("centre", "block"), components)
+        deviations = stage_table(_deviations(groups.drop("degree"), sets), "deviations")
+        found = stage_table(
+            _links(_smaller_partners(deviations, percent), sketches, sets, percent), "near-links"
         )
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
+        used = stage_table(used.union(centres.select("centre")).distinct(), "centres")
+        apart = (
+            deviations.select("block", "doc", F.explode("added").alias("shingle"))
+            .select(F.xxhash64("block", "shingle").alias("block"), "doc")
+            .join(degrees, "doc")
+        )
+        blocks = stage_table(_mixed(apart.select("block", "doc", "degree"), components), "blocks")
+        smallest = SMALL_BLOCK
 
     grouped = classes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "set_key", F.coalesce("component", "doc").alias("component")
+        "set_key", _component("doc")
     )
     return signed.join(grouped, "set_key", "left").select(
         "doc_id",

@@ -39,15 +39,18 @@ def edited(text, rng, n):
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_groups_match_all_pairs(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(near_dedup, "LEADS", 3)
+    monkeypatch.setattr(near_dedup, "SMALL_BLOCK", 12)
     rng = random.Random(width)
     texts = {**ODD_TEXTS, 910: "two words", 911: "Two  words", 912: "two words more"}
     for group in range(6):
         base = prose(group, 60 + 60 * group)
         for i in range(25):
             texts[group * 40 + i] = edited(base, rng, rng.randrange(0, 3 + 2 * group))
+    for i in range(240, 270):
+        words = prose(5, 360).split(" ")
+        texts[i] = " ".join(words[rng.randrange(30) : len(words) - rng.randrange(30)])
     chain = prose(77, 300)
-    for i in range(300, 330):
+    for i in range(300, 312):
         texts[i] = chain = edited(chain, rng, 6)
     docs = documents(spark, texts)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, width, percent).collect()}
