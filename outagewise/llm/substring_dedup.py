@@ -11,8 +11,10 @@ recompression finds the places worth hashing:
 2. Only windows whose phrase, with the words around it that settle it, is found
    at two places can repeat.  Windows that determine no phrase, which happens
    inside long runs of a word, are all taken along.
-3. Those windows are hashed whole and counted.  Words inside a window found
-   twice are removed.
+3. If every place of a phrase lies in a stretch of text that is found twice as a
+   whole, all windows that picked it repeat.  Whole copies end here.
+4. The other windows are hashed and counted one by one.  Words inside a window
+   found twice are removed.
 
 Window hashes have 64 bits: two different windows are taken as equal with a
 chance of the number of hashed windows over 2^64.
@@ -32,6 +34,9 @@ from outagewise.session import stage_table
 
 WINDOW_WORDS = 35
 ROUNDS = 3
+PHRASES = "phrase array<long>, stretch array<long>, first array<int>, n array<int>"
+# The hash of no words, for windows that determine no phrase.
+NO_PHRASE = 0
 
 _BASE = 0x2545F4914F6CDD1D
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -81,24 +86,20 @@ def _phrase_finder(window: int) -> Callable[[], Callable]:
     def prepare() -> Callable[[bytes | None], tuple]:
         hashes = WordHashes()
 
-        def find(text: bytes | None) -> tuple[list[dict]]:
+        def find(text: bytes | None) -> tuple:
             words = hashes((text or b"").split())
             if len(words) < window:
-                return ([],)
+                return [], [], [], []
             phrases = recompress(words, ROUNDS)
             picked = pick_phrases(phrases, len(words), window)
             first = np.flatnonzero(np.append(True, picked[1:] != picked[:-1]))
             n = np.diff(np.append(first, len(picked)))
             phrase = picked[first]
-            start, end = phrases.seen_from[phrase], phrases.seen_to[phrase]
-            known = phrase >= 0
-            names = StretchHasher(words)(np.where(known, start, 0), np.where(known, end, 0)).view(np.int64)
-            return (
-                [
-                    (name if named else None, at, count)
-                    for name, named, at, count in zip(names.tolist(), known.tolist(), first.tolist(), n.tolist())
-                ],
-            )
+            start = np.where(phrase < 0, 0, phrases.seen_from[phrase])
+            end = np.where(phrase < 0, 0, phrases.seen_to[phrase])
+            hasher = StretchHasher(words)
+            stretches = hasher(first, first + n + window - 1) + n.astype(np.uint64)
+            return hasher(start, end).view(np.int64), stretches.view(np.int64), first, n
 
         return find
 
@@ -109,11 +110,10 @@ def _window_hasher(window: int) -> Callable[[], Callable]:
     def prepare() -> Callable[[bytes, list[dict]], tuple]:
         hashes = WordHashes()
 
-        def digest(text: bytes, ranges: list[dict]) -> tuple[list[tuple[int, int]]]:
+        def digest(text: bytes, ranges: list[dict]) -> tuple:
             words = hashes(text.split())
             at = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in ranges])
-            found = StretchHasher(words)(at, at + window).view(np.int64)
-            return (list(zip(found.tolist(), at.tolist())),)
+            return StretchHasher(words)(at, at + window).view(np.int64), at
 
         return digest
 
@@ -121,12 +121,12 @@ def _window_hasher(window: int) -> Callable[[], Callable]:
 
 
 def _remover(window: int) -> Callable[[], Callable]:
-    def remove(text: bytes | None, starts: list[int] | None) -> tuple[str, int, int]:
+    def remove(text: bytes | None, ranges: list[dict] | None) -> tuple[str, int, int]:
         words = (text or b"").split()
         kept, end = [], 0
-        for start in sorted(starts or ()):
-            kept += words[end:start]
-            end = max(end, start + window)
+        for first, n in sorted((r["first"], r["n"]) for r in ranges or ()):
+            kept += words[end:first]
+            end = max(end, first + n - 1 + window)
         kept += words[end:]
         return b" ".join(kept).decode(), len(words), len(words) - len(kept)
 
@@ -149,45 +149,56 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     texts = docs.select("doc_id", "text", version)
     key = ["doc_id", "version"]
     phrases = stage_table(
-        map_texts(
-            texts, "phrases array<struct<phrase:long,first:int,n:int>>", _phrase_finder(window), key
-        ).select(*key, F.inline("phrases")),
+        map_texts(texts, PHRASES, _phrase_finder(window), key).select(
+            *key, F.inline(F.arrays_zip("phrase", "stretch", "first", "n"))
+        ),
         "phrases",
     )
-    shared = phrases.where("phrase is not null").groupBy("phrase").count().where("count > 1")
-    likely = phrases.join(shared, "phrase", "left_semi").select(*phrases.columns)
-    ranges = (
-        likely.union(phrases.where("phrase is null"))
-        .groupBy(*key)
-        .agg(F.collect_set(F.struct("first", "n")).alias("ranges"))
+    shared = (
+        phrases.where(f"phrase != {NO_PHRASE}")
+        .groupBy("phrase", "stretch")
+        .count()
+        .groupBy("phrase")
+        .agg(F.sum("count").alias("places"), (F.min("count") > 1).alias("whole"))
+        .where("places > 1")
+    )
+    likely = stage_table(
+        phrases.join(shared, "phrase").select(*key, "first", "n", "whole"), "shared-phrases"
+    )
+    undecided = likely.where("not whole").drop("whole").union(
+        phrases.where(f"phrase = {NO_PHRASE}").select(*key, "first", "n")
     )
     windows = stage_table(
         map_texts(
-            _with(texts, ranges, "inner"),
-            "windows array<struct<hash:long,start:int>>",
+            _with(texts, _ranges(undecided), "inner"),
+            "hash array<long>, first array<int>",
             _window_hasher(window),
             key,
             ["ranges"],
-        ).select(*key, F.inline("windows")),
+        ).select(*key, F.inline(F.arrays_zip("hash", "first"))),
         "windows",
     )
     repeated = windows.groupBy("hash").count().where("count > 1")
-    starts = (
-        windows.join(repeated, "hash", "left_semi").groupBy(*key).agg(F.collect_set("start").alias("starts"))
-    )
+    single = windows.join(repeated, "hash", "left_semi").select(*key, "first", F.lit(1).alias("n"))
+    gone = _ranges(single.union(likely.where("whole").drop("whole")))
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     whole = docs.select("doc_id", "text", version, F.struct(*[c for c in kept if c != "text"]).alias("row"))
     cleaned = map_texts(
-        _with(whole, starts, "left"),
+        _with(whole, gone, "left"),
         "text string, n_words long, n_removed long",
         _remover(window),
         ["row"],
-        ["starts"],
+        ["ranges"],
     )
     columns = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in kept]
     return cleaned.select(*columns, "n_words", "n_removed")
 
 
+def _ranges(found: DataFrame) -> DataFrame:
+    """All (first, n) ranges of windows of a document in one row."""
+    return found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "n")).alias("ranges"))
+
+
 def _with(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """``docs`` joined to what was found in them; null ids match as well."""
     other = found.withColumnsRenamed({"doc_id": "found in", "version": "found version"})
