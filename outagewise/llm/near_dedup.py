@@ -152,11 +152,30 @@ def _component(doc: str) -> Column:
 
 
 def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows (block, doc, ...) of blocks whose members aren't all linked."""
+    """The rows (block, doc, ...) of blocks whose members aren't all linked.
+
+    Of blocks with the same members, only one is kept.
+    """
     columns = blocks.columns
     known = blocks.join(components.toDF("doc", "component"), "doc", "left").select(*columns, _component("doc"))
-    apart = known.groupBy("block").agg((F.min("component") != F.max("component")).alias("apart"))
-    return known.join(apart.where("apart").select("block"), "block").select(*columns, "component")
+    apart = (
+        known.groupBy("block")
+        .agg(
+            (F.min("component") != F.max("component")).alias("apart"),
+            F.bit_xor(F.xxhash64("doc")).alias("members"),
+            F.count("*").alias("size"),
+        )
+        .where("apart")
+        .groupBy("members", "size")
+        .agg(F.min("block").alias("block"))
+    )
+    return known.join(apart.select("block"), "block").select(*columns, "component")
+
+
+def _link(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding ``links``."""
+    found = stage_table(links, "near-links")
+    return components if found.isEmpty() else connected_components(components.union(found))
 
 
 def _pairs(blocks: DataFrame, centres: DataFrame) -> DataFrame:
@@ -245,32 +264,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     blocks = members.select(F.col("band").alias("block"), "doc", "degree", F.col("doc").alias("component"))
     used = degrees.select("doc").where("false")
-    links = used.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
-    components = links.toDF("node", "component")
+    components = used.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
     smallest = 0
     while not blocks.isEmpty():
         fresh = blocks.join(used, "doc", "left_anti")
-        centres = fresh.groupBy("block").agg(F.max_by("doc", F.struct("degree", -F.col("doc"))).alias("centre"))
+        best = F.max_by(F.struct("doc", "component"), F.struct("degree", -F.col("doc")))
+        centres = fresh.groupBy("block").agg(best.alias("best"))
+        centres = centres.select("block", F.col("best.doc").alias("centre"), F.col("best.component").alias("part"))
         large = blocks.groupBy("block").count().where(F.col("count") > smallest)
         centres = centres.join(large.select("block"), "block", "left_semi")
         centres = stage_table(centres, "centres")
         stars = stage_table(
-            blocks.join(centres, "block").where("doc != centre").select("centre", "doc", "degree").distinct(),
+            blocks.join(centres, "block")
+            .where("doc != centre")
+            .select("centre", "doc", "degree", (F.col("part") != F.col("component")).alias("apart"))
+            .distinct(),
             "stars",
         )
-        pairs = stars.select("centre", "doc").toDF("a", "b").union(_pairs(blocks, centres))
-        found = stage_table(_links(pairs, sketches, sets, percent), "near-links")
-        links = links.union(found)
-        components = connected_components(links)
+        pairs = stars.where("apart").select("centre", "doc").union(_pairs(blocks, centres))
+        components = _link(components, _links(pairs.toDF("a", "b"), sketches, sets, percent))
+        if stars.isEmpty():
+            break
 
-        groups = _mixed(stars.withColumnRenamed("centre", "block"), components)
+        groups = _mixed(stars.drop("apart").withColumnRenamed("centre", "block"), components)
         deviations = stage_table(_deviations(groups.drop("degree"), sets), "deviations")
-        found = stage_table(
-            _links(_smaller_partners(deviations, percent), sketches, sets, percent), "near-links"
-        )
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
+        components = _link(components, _links(_smaller_partners(deviations, percent), sketches, sets, percent))
         used = stage_table(used.union(centres.select("centre")).distinct(), "centres")
         apart = (
             deviations.select("block", "doc", F.explode("added").alias("shingle"))
