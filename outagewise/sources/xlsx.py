@@ -43,9 +43,6 @@ _ARROW_SCHEMA = pa.schema(
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-# Largest inflated size accepted for one part of a workbook.
-MAX_PART_BYTES = 512 * 1024 * 1024
-
 # Output columns of a technology sheet, keyed by the stripped header text.
 ROW_COLUMNS = {
     "NSS_ID": "nss_id",
@@ -66,63 +63,77 @@ def _column_number(ref: str) -> int:
     return n
 
 
-def _read(zf: zipfile.ZipFile, name: str) -> bytes:
-    info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise ValueError(f"part {name} inflates beyond the limit")
-    return zf.read(name)
+def _plain_text(el) -> str:
+    """The text of a string item or inline cell, without its phonetic hints."""
+    hints = {id(t) for hint in el.iter(_NS + "rPh") for t in hint.iter(_NS + "t")}
+    return "".join(t.text or "" for t in el.iter(_NS + "t") if id(t) not in hints)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     out = []
-    for _, el in iterparse(io.BytesIO(_read(zf, "xl/sharedStrings.xml"))):
-        if el.tag == _NS + "si":
-            out.append("".join(t.text or "" for t in el.iter(_NS + "t")))
-            el.clear()
+    with zf.open("xl/sharedStrings.xml") as part:
+        for _, el in iterparse(part):
+            if el.tag == _NS + "si":
+                out.append(_plain_text(el))
+                el.clear()
     return out
 
 
 def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     rels = {}
-    for _, el in iterparse(io.BytesIO(_read(zf, "xl/_rels/workbook.xml.rels"))):
+    for _, el in iterparse(zf.open("xl/_rels/workbook.xml.rels")):
         if el.tag == _PKG_REL + "Relationship":
             target = el.get("Target").lstrip("/")
             rels[el.get("Id")] = target if target.startswith("xl/") else "xl/" + target
     out = []
-    for _, el in iterparse(io.BytesIO(_read(zf, "xl/workbook.xml"))):
+    for _, el in iterparse(zf.open("xl/workbook.xml")):
         if el.tag == _NS + "sheet":
             out.append((el.get("name"), rels[el.get(_REL_NS + "id")]))
     return out
 
 
 def _cells(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple]:
-    for _, el in iterparse(io.BytesIO(_read(zf, part))):
+    """Cells with a value.  Rows and cells without a reference follow the one
+    before them; error cells count as blank; ISO dates stay text."""
+    row_no = col_no = 0
+    for event, el in iterparse(zf.open(part), events=("start", "end")):
+        if event == "start":
+            if el.tag == _NS + "row":
+                row_no, col_no = int(el.get("r") or row_no + 1), 0
+            continue
+        if el.tag == _NS + "row":
+            el.clear()
         if el.tag != _NS + "c":
             continue
         ref, kind = el.get("r"), el.get("t", "n")
-        row_no = int(re.search(r"[0-9]+", ref).group(0))
-        value = el.find(_NS + "v")
-        raw = value.text if value is not None else None
+        col_no = _column_number(ref) if ref else col_no + 1
+        raw = el.findtext(_NS + "v")
         text, number = None, None
-        if kind == "s" and raw is not None:
+        if kind == "inlineStr":
+            text = _plain_text(el)
+        elif raw is None or kind == "e":
+            continue
+        elif kind == "s":
+            if int(raw) < 0:
+                raise ValueError(f"cell {ref} points to shared text {raw}")
             text = strings[int(raw)]
-        elif kind == "inlineStr":
-            text = "".join(t.text or "" for t in el.iter(_NS + "t"))
-        elif kind in ("str", "e"):
+        elif kind in ("str", "d"):
             text = raw
-        elif kind == "b" and raw is not None:
+        elif kind == "b":
             text = "TRUE" if raw == "1" else "FALSE"
-        elif raw is not None:
+        elif raw:
             number = float(raw)
-        el.clear()
         if text is not None or number is not None:
-            yield row_no, _column_number(ref), text, number
+            yield row_no, col_no, text, number
 
 
 def decode_workbook(batch_id: str, content: bytes) -> Iterator[tuple]:
-    """Cells of one workbook file, or one error row if it cannot be read."""
+    """Cells of one workbook file, or one error row if it cannot be read.
+
+    Whatever is wrong with a file, only that file is left out.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             strings = _shared_strings(zf)
@@ -131,7 +142,7 @@ def decode_workbook(batch_id: str, content: bytes) -> Iterator[tuple]:
                 decoded.append((batch_id, name, index, 0, 0, None, None, None))
                 for row_no, col_no, text, number in _cells(zf, part, strings):
                     decoded.append((batch_id, name, index, row_no, col_no, text, number, None))
-    except (zipfile.BadZipFile, KeyError, ValueError, AttributeError, SyntaxError) as exc:
+    except Exception as exc:
         yield (batch_id, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
         return
     yield from decoded
@@ -201,8 +212,9 @@ def decoded_sheets(cells: DataFrame) -> DataFrame:
 
 
 def _id_text(number):
-    whole = F.floor(number) == number
-    return F.when(whole & (F.abs(number) < 1e15), number.cast("long").cast("string")).otherwise(
+    """Decimal text, whole numbers of any size without fraction or exponent."""
+    whole = (F.floor(number) == number) & (F.abs(number) < 1e37)
+    return F.when(whole, F.expr("try_cast(number as decimal(38,0))").cast("string")).otherwise(
         number.cast("string")
     )
 

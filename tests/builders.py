@@ -13,40 +13,44 @@ from outagewise.sources.tables import SCHEMAS, OutageSources
 
 # Zone map used by the hand-built workbooks (made up for the tests).
 TEST_ZONES = [
-    ("KOLHAPUR", "R1"), ("NASHIK", "R1"), ("PUNENORTH", "R1"), ("PUNESOUTH", "R1"),
-    ("RAIGARH", "R1"), ("SATARA", "R1"), ("SOLAPUR", "R1"), ("GOA", "R1"),
-    ("AHMEDNAGAR", "R2"), ("AKOLA", "R2"), ("AMRAVATI", "R2"), ("AURANGABAD", "R2"),
-    ("CHANDRAPUR", "R2"), ("NAGPUR", "R2"), ("NANDED", "R2"),
+    ("AKSEN", "R2"),
+    ("GOR", "R1"),
+    ("KORVA", "R1"),
+    ("NAGOL", "R2"),
+    ("NANTO", "R2"),
+    ("NARIN", "R1"),
+    ("PUVONORTH", "R1"),
+    ("SARIL", "R1"),
 ]
 
 HEADERS = ["NSS_ID", "ZONE", "SITE/SECTOR", "AGEING in Hrs"]
 
 # The 25-row edge workbook: (tech, row_no, nss_id, zone, site_sector, ageing_hrs).
 EDGE_ROWS = [
-    ("2G", 2, "A", "VI_GOA", "SITE", 0.5),
-    ("2G", 3, "B", " vi_nashik ", " site ", 5.0),
-    ("2G", 4, "C", "GOA", "SITE", 1.0),
-    ("2G", 5, "C", "GOA", "SITE", 3.99),
-    ("2G", 6, "C", "GOA", "SITE", 4.0),
-    ("2G", 7, "D", "AKOLA", "SITE", 12.0),
-    ("2G", 8, None, "SATARA", "SITE", 2.0),
-    ("2G", 9, "E", "GOA", "SECTOR", 24.0),
-    ("2G", 10, "E", "GOA", "SECTOR", 24.0),
+    ("2G", 2, "A", "VI_GOR", "SITE", 0.5),
+    ("2G", 3, "B", " vi_narin ", " site ", 5.0),
+    ("2G", 4, "C", "GOR", "SITE", 1.0),
+    ("2G", 5, "C", "GOR", "SITE", 3.99),
+    ("2G", 6, "C", "GOR", "SITE", 4.0),
+    ("2G", 7, "D", "AKSEN", "SITE", 12.0),
+    ("2G", 8, None, "SARIL", "SITE", 2.0),
+    ("2G", 9, "E", "GOR", "SECTOR", 24.0),
+    ("2G", 10, "E", "GOR", "SECTOR", 24.0),
     ("2G", 11, "F", "VI_NOZONE", "SITE", 0.0),
-    ("2G", 12, "G", "MUMBAI", "SITE", 2.0),
+    ("2G", 12, "G", "MURIN", "SITE", 2.0),
     ("2G", 13, "H", None, "SITE", 2.0),
-    ("4G", 2, "A", "GOA", "SITE", 30.0),
-    ("4G", 3, "B", "NAGPUR", "SITE", 11.0),
-    ("4G", 4, "D", "AKOLA", "SITE", None),
-    ("4G", 5, "I", "NANDED", "SITE", 23.99),
-    ("4G", 6, "E", "NAGPUR", "Sector", 0.99),
+    ("4G", 2, "A", "GOR", "SITE", 30.0),
+    ("4G", 3, "B", "NAGOL", "SITE", 11.0),
+    ("4G", 4, "D", "AKSEN", "SITE", None),
+    ("4G", 5, "I", "NANTO", "SITE", 23.99),
+    ("4G", 6, "E", "NAGOL", "Sector", 0.99),
     ("4G", 7, "F", "NOZONE", "SITE", 2.0),
     ("4G", 8, "J", "NOZONE", None, 50.0),
-    ("4G", 9, "K", "VI_ GOA", "SITE", 2.0),
-    ("4G", 10, "L", "GOA", "SITE", -1.0),
-    ("4G", 11, "M", "PUNENORTH", "small cell", 6.0),
-    ("5G", 2, "A", "GOA", "SITE", 2.0),
-    ("5G", 3, "N", "GOA", "SMALLCELL", 2.0),
+    ("4G", 9, "K", "VI_ GOR", "SITE", 2.0),
+    ("4G", 10, "L", "GOR", "SITE", -1.0),
+    ("4G", 11, "M", "PUVONORTH", "small cell", 6.0),
+    ("5G", 2, "A", "GOR", "SITE", 2.0),
+    ("5G", 3, "N", "GOR", "SMALLCELL", 2.0),
     ("5G", 4, "O", "NO ZONE", "SITE", 2.0),
 ]
 

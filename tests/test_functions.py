@@ -15,15 +15,15 @@ def _one(spark, values, dtype, expr):
 
 
 def test_clean_zone(spark):
-    values = ["\tgoa ", "NAVI_MUMBAI", "VI_VI_GOA", "VI_ GOA", None, " Goa　", " vi_melu "]
+    values = ["\tgor ", "NAVI_MURIN", "VI_VI_GOR", "VI_ GOR", None, " Gor　", " vi_melu "]
     assert _one(spark, values, T.StringType(), clean_zone) == [
-        "GOA", "NAMUMBAI", "GOA", " GOA", None, "GOA", "MELU",
+        "GOR", "NAMURIN", "GOR", " GOR", None, "GOR", "MELU",
     ]
 
 
 def test_clean_zone_ignores_case_and_padding(spark):
-    variants = ["Kolhapur", " KOLHAPUR\t", "kolhapur ", " KoLhApUr"]
-    assert set(_one(spark, variants, T.StringType(), clean_zone)) == {"KOLHAPUR"}
+    variants = ["Korva", " KORVA\t", "korva ", " Korva"]
+    assert set(_one(spark, variants, T.StringType(), clean_zone)) == {"KORVA"}
 
 
 def test_normalize_type(spark):

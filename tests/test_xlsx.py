@@ -6,7 +6,13 @@ import os
 import tempfile
 import zipfile
 
-from outagewise.sources.xlsx import decoded_rows, decoded_sheets, unreadable_files, workbook_cells
+from outagewise.sources.xlsx import (
+    decode_workbook,
+    decoded_rows,
+    decoded_sheets,
+    unreadable_files,
+    workbook_cells,
+)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -35,8 +41,8 @@ def _workbook(path: str, sheets: dict[str, str], shared: list[str]) -> None:
 def test_decode_rows_and_sheets(spark):
     root = tempfile.mkdtemp(prefix="xlsx-")
     os.makedirs(f"{root}/in")
-    # Shared strings: 0 NSS_ID, 1 ' ZONE ', 2 SITE/SECTOR, 3 AGEING in Hrs, 4 GOA, 5 SITE, 6 N/A
-    shared = ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs", "GOA", "SITE", "N/A"]
+    # Shared strings: 0 NSS_ID, 1 ' ZONE ', 2 SITE/SECTOR, 3 AGEING in Hrs, 4 GOR, 5 SITE, 6 N/A
+    shared = ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs", "GOR", "SITE", "N/A"]
     header = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" t="s"><v>3</v></c></row>'
     two_g = header + (
         '<row r="2"><c r="A2"><v>101</v></c><c r="B2" t="s"><v>4</v></c><c r="C2" t="s"><v>5</v></c><c r="D2"><v>2.5</v></c></row>'
@@ -49,10 +55,46 @@ def test_decode_rows_and_sheets(spark):
     rows = {r.row_no: r for r in decoded_rows(cells).collect()}
     assert set(rows) == {2, 4}
     assert rows[2].batch_id == "/in/one.xlsx"
-    assert (rows[2].nss_id, rows[2].zone, rows[2].site_sector, rows[2].ageing_hrs) == ("101", "GOA", "SITE", 2.5)
-    assert (rows[4].nss_id, rows[4].site_sector, rows[4].ageing_hrs, rows[4].ageing_text) == ("A7", None, None, "#N/A")
+    assert (rows[2].nss_id, rows[2].zone, rows[2].site_sector, rows[2].ageing_hrs) == ("101", "GOR", "SITE", 2.5)
+    assert (rows[4].nss_id, rows[4].site_sector, rows[4].ageing_hrs, rows[4].ageing_text) == ("A7", None, None, None)
     sheets = {(r.sheet, r.sheet_index): r.headers for r in decoded_sheets(cells).collect()}
     assert sheets[("2G", 0)] == ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs"]
     assert sheets[("Summary", 2)] == []
     bad = unreadable_files(cells).collect()
     assert [r.batch_id for r in bad] == ["/in/broken.xlsx"]
+
+
+def _decoded(tmp_path, body: str, damage: bool = False) -> list[tuple]:
+    """Cells (row, column, text, number) of a one-sheet workbook, or its error."""
+    path = tmp_path / "book.xlsx"
+    _workbook(str(path), {"2G": body}, ["one", "two</t></si><si><t>kan</t><rPh><t>hint</t></rPh><t>ji"])
+    content = path.read_bytes()
+    if damage:
+        at = content.index(b"xl/sharedStrings.xml") + 40
+        content = content[:at] + b"damaged part" + content[at + 12 :]
+    rows = list(decode_workbook("book", content))
+    return [rows[0][7].split(":")[0]] if rows[0][7] else [r[3:7] for r in rows if r[3]]
+
+
+def test_unusual_cells_are_read(tmp_path):
+    # Made-up sheet: no references, a date, an error, a phonetic hint, a large number.
+    body = (
+        '<row><c t="s"><v>0</v></c><c t="s"><v>2</v></c></row>'
+        '<row><c t="d"><v>2026-10-01</v></c><c t="e"><v>#DIV/0!</v></c><c><v>1E15</v></c></row>'
+    )
+    assert _decoded(tmp_path, body) == [
+        (1, 1, "one", None),
+        (1, 2, "kanji", None),
+        (2, 1, "2026-10-01", None),
+        (2, 3, None, 1e15),
+    ]
+
+
+def test_any_damage_gives_one_error_row(tmp_path):
+    good = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+    assert _decoded(tmp_path, good) == [(1, 1, "one", None)]
+    assert _decoded(tmp_path, good.replace("<v>0", "<v>9")) == ["IndexError"]
+    assert _decoded(tmp_path, good.replace("<v>0", "<v>-1")) == ["ValueError"]
+    assert _decoded(tmp_path, good + "<row>") == ["ParseError"]
+    assert len(_decoded(tmp_path, good, damage=True)) == 1
+    assert next(decode_workbook("empty", b""))[7].startswith("BadZipFile")
