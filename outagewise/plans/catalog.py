@@ -18,6 +18,7 @@ from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
 from outagewise.session import has_checkpoint_root, scratch_path
+from outagewise.sources import xlsx
 from outagewise.sources.tables import load_sources, read_table
 from outagewise.streaming import landing
 
@@ -473,3 +474,19 @@ def report_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All four reports of every workbook in one run, totals included."""
     return outage_ageing_reports(spark, folder)
+
+
+# Raw workbook files ---------------------------------------------------------
+
+
+def decoded_sheet_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet of every readable .xlsx file, with position and header cells."""
+    files = spark.read.parquet(f"{folder}/workbook_contents.parquet")
+    return xlsx.decoded_sheets(xlsx.decode_files(files))
+
+
+def reports_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The four finished reports, 2G+4G merged, straight from raw .xlsx files."""
+    files = spark.read.parquet(f"{folder}/workbook_contents.parquet")
+    sources = xlsx.workbook_sources(files, read_table(spark, folder, "zone_regions"))
+    return ReportRun(sources).materialize().reports

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from outagewise.config import SOURCE_TECHS
 from outagewise.functions.cleaning import strip_ws
+from outagewise.session import stage_table
+from outagewise.sources.tables import OutageSources
 
 CELL_SCHEMA = (
     "batch_id string, sheet string, sheet_index int, row_no long, col_no int, "
@@ -136,6 +138,8 @@ def decode_workbook(batch_id: str, content: bytes) -> Iterator[tuple]:
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            if damaged := zf.testzip():
+                raise zipfile.BadZipFile(f"part {damaged} is damaged")
             strings = _shared_strings(zf)
             decoded = []
             for index, (name, part) in enumerate(_sheets(zf)):
@@ -155,8 +159,8 @@ def _plain(path: str) -> str:
     return path.rstrip("/")
 
 
-def _decode_batches(root: str):
-    prefix = _plain(root)
+def _decode_batches(root: str | None):
+    prefix = _plain(root or "")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +168,7 @@ def _decode_batches(root: str):
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
                 local = _plain(path)
-                batch_id = local[len(prefix):] if local.startswith(prefix + "/") else local
+                batch_id = path if root is None else local[len(prefix):] if local.startswith(prefix + "/") else local
                 rows = list(decode_workbook(batch_id, content))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
@@ -187,14 +191,46 @@ def workbook_cells(spark: SparkSession, root: str, file_glob: str = "*.xlsx") ->
     return files.mapInArrow(_decode_batches(root), CELL_SCHEMA)
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Long cells of workbook files given as rows (path, content).
+
+    Staged, so that several readers of the cells decode each file once.
+    """
+    cells = files.select("path", "content").mapInArrow(_decode_batches(None), CELL_SCHEMA)
+    return stage_table(cells, "workbook-cells")
+
+
+def workbook_sources(files: DataFrame, zone_map: DataFrame) -> OutageSources:
+    """Everything a report build needs, from raw .xlsx files (path, content).
+
+    Files that cannot be read stay in the listing without sheets, so the build
+    reports each of them and goes on with the others.
+    """
+    cells = decode_files(files)
+    unknown = F.lit(None).cast("timestamp")
+    return OutageSources(
+        listing=files.select(
+            "path",
+            F.octet_length("content").cast("long").alias("length"),
+            unknown.alias("modified_at"),
+            unknown.alias("snapshot_at"),
+        ),
+        sheets=decoded_sheets(cells),
+        rows=decoded_rows(cells),
+        zone_map=zone_map,
+    )
+
+
 def decoded_sheets(cells: DataFrame) -> DataFrame:
     """The sheet listing: one row per sheet with its row-1 header cells.
 
-    Header cells run from column 1 to the last written one; gaps are null.
+    Header cells run from column 1 to the last one that isn't blank; gaps are null.
     """
     sheets = cells.where(F.col("error").isNull()).select("batch_id", "sheet", "sheet_index").distinct()
-    header = cells.where(F.col("row_no") == 1).select(
-        "batch_id", "sheet", "col_no", F.coalesce("text", F.col("number").cast("string")).alias("v")
+    header = (
+        cells.where(F.col("row_no") == 1)
+        .select("batch_id", "sheet", "col_no", F.coalesce(F.col("text"), _id_text(F.col("number"))).alias("v"))
+        .where("v != ''")
     )
     packed = header.groupBy("batch_id", "sheet").agg(
         F.max("col_no").alias("width"),

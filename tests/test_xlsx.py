@@ -6,12 +6,14 @@ import os
 import tempfile
 import zipfile
 
+from outagewise.plans.reports import ReportRun
 from outagewise.sources.xlsx import (
     decode_workbook,
     decoded_rows,
     decoded_sheets,
     unreadable_files,
     workbook_cells,
+    workbook_sources,
 )
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -98,3 +100,18 @@ def test_any_damage_gives_one_error_row(tmp_path):
     assert _decoded(tmp_path, good + "<row>") == ["ParseError"]
     assert len(_decoded(tmp_path, good, damage=True)) == 1
     assert next(decode_workbook("empty", b""))[7].startswith("BadZipFile")
+
+
+def test_reports_straight_from_workbook_files(spark, tmp_path):
+    shared = ["NSS_ID", "ZONE", "SITE/SECTOR", "AGEING in Hrs", "GOR", "SITE"]
+    header = "<row>" + "".join(f'<c t="s"><v>{i}</v></c>' for i in range(4)) + "</row>"
+    row = '<row><c><v>{}</v></c><c t="s"><v>4</v></c><c t="s"><v>5</v></c><c><v>{}</v></c></row>'
+    sheets = {"2G": header + row.format("1.5E15", 2) + row.format(7, 30), "4G": header + row.format(7, 0.5)}
+    _workbook(str(tmp_path / "a.xlsx"), sheets, shared)
+    files = [("a", (tmp_path / "a.xlsx").read_bytes()), ("b", b"no workbook"), ("c", b"")]
+    zones = spark.createDataFrame([("GOR", "R1")], "zone string, region string")
+    run = ReportRun(workbook_sources(spark.createDataFrame(files, "path string, content binary"), zones))
+    lines = run.reports.where("report = 'Site' and row_kind = 'zone'").collect()
+    assert [(r.batch_id, r.zone, r.t2g_gt1h, r.t2g4g_gt24h, r.t4g_total) for r in lines] == [("a", "GOR", 1, 1, 0)]
+    assert {r.nss_id for r in run.sources.rows.collect()} == {"1500000000000000", "7"}
+    assert {r.batch_id for r in run.diagnostics.where("severity = 'error'").collect()} == {"b", "c"}
