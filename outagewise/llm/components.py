@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagewise.session import stage_table
+from outagewise.session import checkpoint_root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed and kept in the shared checkpoint folder.
+
+    For narrow tables of ids that are made again and again: many small
+    partitions are written several times faster than as Parquet files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,24 +41,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every component is a star: no node has two centres or is tied and a centre."""
+    roles = edges.select(F.col("high").alias("node"), F.lit(1).alias("tied")).union(
+        edges.select("low", F.lit(0))
+    )
+    ties = roles.groupBy("node").agg(F.sum("tied").alias("ties"), F.min("tied").alias("tied"))
+    return ties.where("ties > 1 or (ties = 1 and tied = 0)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for linked nodes.
 
     ``links`` holds two columns of node ids in any order.  Both kinds of star
-    are drawn in turn until nothing changes, when every node is tied to the
-    smallest one of its component.  A round costs a few shuffles of the links,
+    are drawn in turn until every node is tied to the smallest one of its
+    component and to nothing else.  A round costs a few shuffles of the links,
     and their number grows with the logarithm of the longest chain.  The
     smallest nodes themselves are not listed.
     """
     a, b = (F.col(c) for c in links.columns)
-    edges = stage_table(
-        links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(),
-        "links",
-    )
-    before = None
+    edges = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
+        edges = checkpointed(_small_star(_large_star(edges)))
+        if _settled(edges):
             return edges.toDF("node", "component")
-        before = state
-        edges = stage_table(_small_star(_large_star(edges)), "links")

@@ -10,7 +10,8 @@
    with others and is usually the text that the rest was copied from.  Copies
    that stay apart from it can only be alike if they share shingles that the
    centre lacks, or if one of them is smaller than the centre.  So they are
-   dealt into blocks by those shingles, and the blocks are treated like bands.
+   dealt into blocks by the first of those shingles, and the blocks are treated
+   like bands.
    A group of near copies takes about as many comparisons as it has members,
    and no link between members of a band is lost.
 4. Compared classes whose sketches differ too much are no link; the others are
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outagewise.llm.components import connected_components
+from outagewise.llm.components import checkpointed, connected_components
 from outagewise.llm.text import WordHashes, map_texts
 from outagewise.session import stage_table
 
@@ -38,7 +39,7 @@ BAND_ROWS = 4
 MISSED = 1e-6
 SKETCH_BITS = 256
 # Blocks up to this size are compared pair by pair.
-SMALL_BLOCK = 64
+SMALL_BLOCK = 128
 
 SIGNATURE = "n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -174,7 +175,7 @@ def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
 
 def _link(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after adding ``links``."""
-    found = stage_table(links, "near-links")
+    found = checkpointed(links)
     return components if found.isEmpty() else connected_components(components.union(found))
 
 
@@ -206,6 +207,17 @@ def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _first_added(percent: int) -> Column:
+    """As many of the added shingles as two like texts can't all have apart.
+
+    A text can lack at most size - ``percent`` % of size shingles of a like one.
+    With all sets in one order, what the centre lacks first, two like texts
+    share one of the first shingles beyond that number.  If that one is in the
+    centre, all that both texts added is among the first anyway.
+    """
+    return F.slice("added", 1, (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+
+
 def _smaller_partners(deviations: DataFrame, percent: int) -> DataFrame:
     """Pairs that can be alike by what both share with the centre alone.
 
@@ -249,9 +261,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     banded = classes.select("doc", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = stage_table(banded.join(shared, "band"), "shared-bands")
+    crowded = checkpointed(banded.join(shared, "band"))
     degrees = crowded.groupBy("doc").agg(F.sum("size").alias("degree"))
-    members = stage_table(crowded.join(degrees, "doc").select("band", "doc", "degree"), "members")
+    members = checkpointed(crowded.join(degrees, "doc").select("band", "doc", "degree"))
 
     wanted = degrees.select(F.col("doc").alias("doc_id"))
     sets = stage_table(
@@ -265,37 +277,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     blocks = members.select(F.col("band").alias("block"), "doc", "degree", F.col("doc").alias("component"))
     used = degrees.select("doc").where("false")
     components = used.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
+    partners = classes.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
     smallest = 0
-    while not blocks.isEmpty():
+    while True:
         fresh = blocks.join(used, "doc", "left_anti")
         best = F.max_by(F.struct("doc", "component"), F.struct("degree", -F.col("doc")))
         centres = fresh.groupBy("block").agg(best.alias("best"))
         centres = centres.select("block", F.col("best.doc").alias("centre"), F.col("best.component").alias("part"))
         large = blocks.groupBy("block").count().where(F.col("count") > smallest)
         centres = centres.join(large.select("block"), "block", "left_semi")
-        centres = stage_table(centres, "centres")
-        stars = stage_table(
+        centres = checkpointed(centres)
+        stars = checkpointed(
             blocks.join(centres, "block")
             .where("doc != centre")
             .select("centre", "doc", "degree", (F.col("part") != F.col("component")).alias("apart"))
-            .distinct(),
-            "stars",
+            .distinct()
         )
-        pairs = stars.where("apart").select("centre", "doc").union(_pairs(blocks, centres))
+        pairs = stars.where("apart").select("centre", "doc").union(_pairs(blocks, centres)).union(partners)
         components = _link(components, _links(pairs.toDF("a", "b"), sketches, sets, percent))
         if stars.isEmpty():
             break
 
         groups = _mixed(stars.drop("apart").withColumnRenamed("centre", "block"), components)
         deviations = stage_table(_deviations(groups.drop("degree"), sets), "deviations")
-        components = _link(components, _links(_smaller_partners(deviations, percent), sketches, sets, percent))
-        used = stage_table(used.union(centres.select("centre")).distinct(), "centres")
+        partners = _smaller_partners(deviations, percent)
+        used = checkpointed(used.union(centres.select("centre")).distinct())
         apart = (
-            deviations.select("block", "doc", F.explode("added").alias("shingle"))
+            deviations.select("block", "doc", F.explode(_first_added(percent)).alias("shingle"))
             .select(F.xxhash64("block", "shingle").alias("block"), "doc")
             .join(degrees, "doc")
         )
-        blocks = stage_table(_mixed(apart.select("block", "doc", "degree"), components), "blocks")
+        blocks = checkpointed(_mixed(apart.select("block", "doc", "degree"), components))
         smallest = SMALL_BLOCK
 
     grouped = classes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
