@@ -435,8 +435,11 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str, ingest_only: bool) -> str:
     output = scratch_path(spark, "stream")
-    processor = landing.LandingProcessor(load_sources(spark, folder), output, ingest_only=ingest_only)
-    stream = landing.listing_stream(spark, folder, file_glob="workbook_files.parquet")
+    processor = landing.LandingProcessor(
+        lambda: load_sources(spark, folder), output, ingest_only=ingest_only
+    )
+    # A pattern, as the table may be one file or a folder of part files.
+    stream = landing.listing_stream(spark, f"{folder}/workbook_files.[p]arquet")
     landing.run_landing_stream(stream, processor, f"{output}/_checkpoint")
     return output
 

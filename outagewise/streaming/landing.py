@@ -3,8 +3,8 @@
 New listing rows (one per uploaded or re-uploaded workbook) arrive as a
 Structured Streaming file source.  Each micro-batch is handled by
 ``foreachBatch``: the latest version of every path in it is built from the
-static sheet and row tables and published with per-workbook partition
-replacement.
+sheet and row tables as they are by then, and published with per-workbook
+partition replacement.
 
 * Progress lives in the stream checkpoint, so a restart resumes after the
   last committed micro-batch; a replayed micro-batch rewrites the same
@@ -18,6 +18,8 @@ replacement.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ def listing_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Listing rows of the Parquet files landing in ``folder``, as a stream."""
+    """Listing rows of the Parquet files landing in ``folder``, as a stream.
+
+    ``folder`` may be a pattern, which may also match single files.
+    """
     reader = spark.readStream.schema(SCHEMAS["workbook_files"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -44,16 +49,20 @@ def listing_stream(
 
 
 class LandingProcessor:
-    """``foreachBatch`` handler publishing reports (or ingested rows) per workbook."""
+    """``foreachBatch`` handler publishing reports (or ingested rows) per workbook.
+
+    ``load`` gives the tables anew for each micro-batch, so that sheets and
+    rows which landed after the start are seen.
+    """
 
     def __init__(
         self,
-        static: OutageSources,
+        load: Callable[[], OutageSources],
         output: str,
         combine: bool = True,
         ingest_only: bool = False,
     ) -> None:
-        self.static = static
+        self.load = load
         self.output = output
         self.combine = combine
         self.ingest_only = ingest_only
@@ -86,11 +95,12 @@ class LandingProcessor:
     def __call__(self, arrived: DataFrame, epoch_id: int) -> None:
         versions = self.select_versions(arrived).checkpoint()
         batches = versions.select(F.col("path").alias("batch_id"))
+        tables = self.load()
         sources = OutageSources(
             listing=versions.select(*LISTING_COLUMNS),
-            sheets=self.static.sheets.join(batches, "batch_id", "left_semi"),
-            rows=self.static.rows.join(batches, "batch_id", "left_semi"),
-            zone_map=self.static.zone_map,
+            sheets=tables.sheets.join(batches, "batch_id", "left_semi"),
+            rows=tables.rows.join(batches, "batch_id", "left_semi"),
+            zone_map=tables.zone_map,
         )
         run = ReportRun(sources, combine=self.combine)
         if self.ingest_only:

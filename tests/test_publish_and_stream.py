@@ -7,7 +7,7 @@ import tempfile
 
 from outagewise.plans import job
 from outagewise.plans.reports import ReportRun
-from outagewise.sources.tables import SCHEMAS
+from outagewise.sources.tables import SCHEMAS, load_sources
 from outagewise.streaming import LandingProcessor, listing_stream, run_landing_stream
 from outagewise.streaming.landing import published_table
 from tests.builders import EDGE_ROWS, make_sources
@@ -66,7 +66,7 @@ def test_stream_survives_restart_and_replaces_changed_files(spark):
     landing, out = f"{base}/landing", f"{base}/out"
     t0 = dt.datetime(2026, 10, 1, 12)
     static = make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})
-    processor = LandingProcessor(static, out)
+    processor = LandingProcessor(lambda: static, out)
 
     def run_once():
         stream = listing_stream(spark, landing)
@@ -89,11 +89,30 @@ def test_stream_ingest_equals_batch_ingest(spark):
     t0 = dt.datetime(2026, 10, 1, 12)
     static = make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})
     _land(spark, landing, [("wb/a.xlsx", 1000, t0, t0), ("wb/b.xlsx", 1000, t0, t0)])
-    run_landing_stream(listing_stream(spark, landing), LandingProcessor(static, out, ingest_only=True),
+    run_landing_stream(listing_stream(spark, landing), LandingProcessor(lambda: static, out, ingest_only=True),
                        f"{out}/_checkpoint")
     assert _rows(published_table(spark, out, "outage_rows")) == _rows(ReportRun(static).ingested)
 
 
+def test_stream_sees_tables_that_land_after_its_start(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    t0 = dt.datetime(2026, 10, 1, 12)
+    names = {"workbook_files": "listing", "source_sheets": "sheets", "outage_rows": "rows", "zone_regions": "zone_map"}
+    processor = LandingProcessor(lambda: load_sources(spark, base), f"{base}/out", ingest_only=True)
+    workbooks = {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND}
+    for path, rows in workbooks.items():
+        landed = make_sources(spark, {path: rows})
+        for table, field in names.items():
+            if table != "workbook_files":
+                mode = "overwrite" if table == "zone_regions" else "append"
+                getattr(landed, field).write.mode(mode).parquet(f"{base}/{table}.parquet")
+        _land(spark, f"{base}/workbook_files.parquet", [(path, 1000, t0, t0)])
+        stream = listing_stream(spark, f"{base}/workbook_files.[p]arquet")
+        run_landing_stream(stream, processor, f"{base}/out/_checkpoint")
+    expected = ReportRun(make_sources(spark, workbooks)).ingested
+    assert _rows(published_table(spark, f"{base}/out", "outage_rows")) == _rows(expected)
+
+
 def test_failed_sheets_are_skipped_whole(spark):
     rows = EDGE_ROWS + [("5G", 9, "Z", "GOR", "SITE", None, "pending")]
     run = ReportRun(make_sources(spark, {"wb/a.xlsx": rows}))
