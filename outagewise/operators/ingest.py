@@ -6,11 +6,10 @@ least one row and none of its ageing cells holds text other than a missing
 value token.  A sheet that fails is skipped whole.  Rows delivered twice
 (same ``batch_id, sheet, row_no``) count once.
 
-Plan shape: the technology-sheet rows are deduplicated once (one shuffle on
-``batch_id, sheet, row_no``, with map-side combining); both the per-sheet
-statistics and the loaded rows read that same shuffle output.  The per-sheet
-status table has one row per sheet, so adaptive execution broadcasts it when
-it is small and falls back to a skew-split sort-merge join when it is not.
+Plan shape: a narrow pass over the rows (their names and ageing texts) gives the
+status table, one row per sheet.  The rows themselves are shuffled once, to drop
+repeated deliveries, and are then joined to the finished status table: by
+broadcast while it is small, by a skew-split sort-merge join beyond that.
 """
 
 from __future__ import annotations
@@ -108,7 +107,7 @@ def _bad_ageing(tokens: Sequence[str]) -> Column:
 def sheet_status(
     listing: DataFrame,
     sheets: DataFrame,
-    tech_rows: DataFrame,
+    rows: DataFrame,
     techs: Sequence[str] = SOURCE_TECHS,
     tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
@@ -117,7 +116,8 @@ def sheet_status(
     One row per readable workbook and technology: ``status`` is ``missing``,
     ``empty``, ``failed`` or ``loaded``; ``n_rows`` counts distinct source rows
     of a loaded sheet; ``has_id`` whether a loaded sheet carries the id column.
-    ``tech_rows`` is the output of :func:`technology_rows`.
+    ``rows`` are the source rows as delivered; of their columns only the row's
+    name and its ageing text are read.
     """
     grid = readable_batches(listing, sheets).select(
         "batch_id", F.explode(F.array(*[F.lit(t) for t in techs])).alias("tech")
@@ -129,11 +129,11 @@ def sheet_status(
         .withColumn("present", F.lit(True))
     )
     stats = (
-        tech_rows.groupBy("batch_id", "sheet")
-        .agg(
-            F.count(F.lit(1)).alias("rows_seen"),
-            F.max(_bad_ageing(tokens)).alias("bad_ageing"),
-        )
+        rows.where(F.col("sheet").isin(list(techs)))
+        .select("batch_id", "sheet", "row_no", _bad_ageing(tokens).alias("bad_ageing"))
+        .distinct()
+        .groupBy("batch_id", "sheet")
+        .agg(F.count(F.lit(1)).alias("rows_seen"), F.max("bad_ageing").alias("bad_ageing"))
         .withColumnRenamed("sheet", "tech")
     )
     joined = grid.join(headers, ["batch_id", "tech"], "left").join(
@@ -181,23 +181,6 @@ def load_diagnostics(status: DataFrame) -> DataFrame:
     )
 
 
-def loaded_rows(tech_rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Rows of loaded sheets with null tokens turned to null, plus ``has_id``."""
-    loaded = status.where(F.col("status") == "loaded").select(
-        "batch_id", F.col("tech").alias("sheet"), "has_id"
-    )
-    return tech_rows.join(loaded, ["batch_id", "sheet"]).select(
-        "batch_id",
-        F.col("sheet").alias("tech"),
-        "row_no",
-        null_token_to_null("nss_id").alias("nss_id"),
-        null_token_to_null("zone").alias("zone_raw"),
-        null_token_to_null("site_sector").alias("type_raw"),
-        "ageing_hrs",
-        "has_id",
-    )
-
-
 def typed_rows(tech_rows: DataFrame) -> DataFrame:
     """Technology rows in ingest form (null tokens turned to null), not yet validated."""
     return tech_rows.select(
@@ -220,13 +203,20 @@ INGEST_COLUMNS = ("batch_id", "tech", "row_no", "nss_id", "zone_raw", "type_raw"
 
 
 def workbook_ingest(tech_rows: DataFrame, status: DataFrame) -> DataFrame:
-    """One validated row per distinct source row of the loaded sheets."""
-    return loaded_rows(tech_rows, status).select(*INGEST_COLUMNS)
+    """One validated row per distinct source row of the loaded sheets.
+
+    ``status`` should be a finished table, so that its size is known and it is
+    sent to the rows; only a status table beyond the broadcast limit makes the
+    rows move.
+    """
+    rows = typed_rows(tech_rows).join(loaded_sheets(status), ["batch_id", "tech"], "left_semi")
+    return rows.select(*INGEST_COLUMNS)
 
 
 def union_sources(tech_rows: DataFrame, status: DataFrame) -> DataFrame:
     """The loaded sheets stacked by column name, with whether each had an id column."""
-    return loaded_rows(tech_rows, status)
+    loaded = status.where(F.col("status") == "loaded").select("batch_id", "tech", "has_id")
+    return typed_rows(tech_rows).join(loaded, ["batch_id", "tech"]).select(*INGEST_COLUMNS, "has_id")
 
 
 def required_sheets(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from outagewise.config import NOZONE
 from outagewise.functions.cleaning import bucket_label, bucket_rank, clean_zone, normalize_type
-from outagewise.operators.joins import broadcast_if_small
 
 TAGGED_COLUMNS = (
     "batch_id",
@@ -34,8 +33,8 @@ TAGGED_COLUMNS = (
 
 
 def region_map(zone_map: DataFrame) -> DataFrame:
-    """The zone map (one region per zone), broadcast when provably small."""
-    return broadcast_if_small(zone_map.where(F.col("zone").isNotNull()).select("zone", "region"))
+    """The zone map (one region per zone) without a null zone."""
+    return zone_map.where(F.col("zone").isNotNull()).select("zone", "region")
 
 
 def tag_outages(ingested: DataFrame, zone_map: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Each function takes a session and the folder holding ``workbook_files``,
 ``source_sheets``, ``outage_rows``, ``build_manifest``, ``report_grid`` and
-``zone_regions`` as Parquet, and returns a lazy DataFrame with a fixed
-schema.  They are thin: the work lives in the operators and in
+``zone_regions`` as Parquet, and returns a DataFrame with a fixed schema.
+Small tables that several steps need, such as the load status of each sheet, are
+written to the shared checkpoint folder while the DataFrame is being built.  They
+are thin: the work lives in the operators and in
 :class:`~outagewise.plans.reports.ReportRun`.
 """
 
@@ -17,7 +19,7 @@ from outagewise.operators import archive, crosstab, ingest, merge, refresh, tagg
 from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
-from outagewise.session import has_checkpoint_root, scratch_path
+from outagewise.session import scratch_path
 from outagewise.sources import xlsx
 from outagewise.sources.tables import load_sources, read_table
 from outagewise.streaming import landing
@@ -30,13 +32,8 @@ def _run(spark: SparkSession, folder: str, combine: bool = True, strict: bool =
 def _published(
     spark: SparkSession, folder: str, combine: bool = True, strict: bool = False
 ) -> ReportRun:
-    """A run whose shared intermediates are staged, for multi-output queries.
-
-    Staging needs the shared checkpoint folder; without one the run stays a
-    single lazy plan, which gives the same rows.
-    """
-    run = _run(spark, folder, combine, strict)
-    return run.materialize() if has_checkpoint_root(spark) else run
+    """A run whose shared intermediates are staged, for multi-output queries."""
+    return _run(spark, folder, combine, strict).materialize()
 
 
 _DISTINCT = [d.name for d in REPORTS if d.counts_distinct_ids]
@@ -186,11 +183,8 @@ def union_merged_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook, Site totals with and without the merge, shared ids and zone ties."""
-    src = load_sources(spark, folder)
-    combined = ReportRun(src, combine=True)
-    if has_checkpoint_root(spark):
-        combined.materialize()
-    return plan.merge_mode_comparison(combined, ReportRun(src, combine=False))
+    combined = _run(spark, folder).stage_keys()
+    return plan.merge_mode_comparison(combined, combined.without_merge())
 
 
 # Cells and cross-tabs -------------------------------------------------------
@@ -377,24 +371,17 @@ def coerce_report_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Archived report rows classified as zone, subtotal or grand total."""
-    coerced = archive.coerce_report_values(_grid(spark, folder))
-    return archive.split_totals(coerced).select(
-        "batch_id", "sheet", "row_no", "row_kind", "preview_total"
-    )
+    return archive.split_totals(_grid(spark, folder))
 
 
 def archive_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Recomputed subtotal and grand-total values of archived reports."""
-    grid = _grid(spark, folder)
-    names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
-    return archive.archive_totals(archive.coerce_report_values(grid), names)
+    return archive.archive_totals(_grid(spark, folder))
 
 
 def report_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Archived report data rows in long form under unique column names."""
-    grid = _grid(spark, folder)
-    names = archive.dedupe_report_headers(archive.flatten_report_headers(grid))
-    return archive.report_archive_load(archive.coerce_report_values(grid), names)
+    return archive.report_archive_load(_grid(spark, folder))
 
 
 # Refresh, publishing and streams --------------------------------------------

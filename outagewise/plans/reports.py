@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,23 +62,27 @@ class ReportRun:
     def materialize(self) -> "ReportRun":
         """Stage the shared intermediates before several outputs are read.
 
-        Sheet status, site keys and report lines feed every published table
-        (workbook health is a small aggregate of the first two).  The
-        deduplicated rows are kept only while status and keys are computed
-        from them, so the rows are scanned and shuffled once.  The staged
-        tables live in the shared checkpoint folder and cut lineage, so a
-        lost executor never sends recomputation back to the raw rows.
+        Site keys and report lines feed every published table (workbook health
+        is a small aggregate of sheet status and keys).  The staged tables live
+        in the shared checkpoint folder and cut lineage, so a lost executor
+        never sends recomputation back to the raw rows.
         """
-        rows = self.tech_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.__dict__["status"] = stage_table(self.status, "sheet-status")
-            build = self.build
-            build.__dict__["keys"] = stage_table(build.keys, "site-keys")
-        finally:
-            rows.unpersist()
+        self.stage_keys()
         self.__dict__["lines"] = stage_table(self.lines, "report-lines")
         return self
 
+    def stage_keys(self) -> "ReportRun":
+        """Stage the site keys, the one reduction of all rows that reports need."""
+        self.build.__dict__["keys"] = stage_table(self.build.keys, "site-keys")
+        return self
+
+    def without_merge(self) -> "ReportRun":
+        """The same build with 2G and 4G apart, on the same sheet status and site keys."""
+        run = ReportRun(self.sources, combine=False, strict=self.strict, definitions=self.definitions)
+        run.__dict__["status"] = self.status
+        run.build.__dict__["keys"] = self.build.keys
+        return run
+
     # Loading -----------------------------------------------------------
 
     @cached_property
@@ -88,7 +91,13 @@ class ReportRun:
 
     @cached_property
     def status(self) -> DataFrame:
-        return ingest.sheet_status(self.sources.listing, self.sources.sheets, self.tech_rows)
+        """Load status of every technology sheet, staged at first use.
+
+        It takes a narrow pass over the rows of its own.  In return its size is
+        known when rows are joined to it, so the rows need no second shuffle.
+        """
+        src = self.sources
+        return stage_table(ingest.sheet_status(src.listing, src.sheets, src.rows), "sheet-status")
 
     @cached_property
     def ingested(self) -> DataFrame:
@@ -321,7 +330,8 @@ class ReportRun:
 
     @cached_property
     def site_flags(self) -> DataFrame:
-        return merge.site_key_flags(self.site_rows)
+        """Site keys of ids down on both technologies, staged at first use."""
+        return stage_table(merge.site_key_flags(self.site_rows).where("shared"), "shared-site-keys")
 
     @cached_property
     def merged_site_rows(self) -> DataFrame:

@@ -60,16 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    """Whether a shared checkpoint folder is configured for this session."""
-    sc = spark.sparkContext
-    return bool(
-        sc.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or sc.getConf().get("spark.checkpoint.dir")
-    )
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/outagewise/{name}-{uuid.uuid4().hex}"
@@ -79,9 +69,12 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
     This cuts lineage like ``checkpoint()`` but computes the plan once and
-    leaves a columnar table with file statistics for the planner.
+    leaves a columnar table with file statistics for the planner.  The table is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
