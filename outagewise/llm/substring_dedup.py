@@ -34,6 +34,8 @@ from outagewise.session import stage_table
 
 WINDOW_WORDS = 35
 ROUNDS = 3
+# Texts are recompressed together until they have this many words.
+WORDS_AT_ONCE = 20_000
 PHRASES = "phrase array<long>, stretch array<long>, first array<int>, n array<int>"
 # The hash of no words, for windows that determine no phrase.
 NO_PHRASE = 0
@@ -82,24 +84,49 @@ def _smaller(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(names[a] < names[b], a, b)
 
 
+def find_phrases(texts: list[np.ndarray], window: int) -> list[tuple[np.ndarray, ...]]:
+    """For each text, given as word hashes, the values of ``PHRASES``.
+
+    The texts are recompressed as one sequence, which is much faster for short
+    ones.  A window picks only phrases that its own words determine, so it does
+    not matter what lies around its text.
+    """
+    words = np.concatenate(texts)
+    ends = np.cumsum([len(text) for text in texts])
+    begins = np.append(0, ends[:-1])
+    if len(words) < window:
+        return [((), (), (), ())] * len(texts)
+    phrases = recompress(words, ROUNDS)
+    picked = pick_phrases(phrases, len(words), window)
+    text_of = np.repeat(np.arange(len(texts)), ends - begins)
+    inside = text_of[: len(picked)] == text_of[window - 1 :]
+    changed = np.append(True, (picked[1:] != picked[:-1]) | (text_of[1 : len(picked)] != text_of[: len(picked) - 1]))
+    stops = np.append(np.flatnonzero(changed | ~inside), len(picked))
+    first, n = stops[:-1], np.diff(stops)
+    first, n = first[inside[first]], n[inside[first]]
+    phrase = picked[first]
+    hasher = StretchHasher(words)
+    names = hasher(np.where(phrase < 0, 0, phrases.seen_from[phrase]), np.where(phrase < 0, 0, phrases.seen_to[phrase]))
+    stretches = hasher(first, first + n + window - 1) + n.astype(np.uint64)
+    place = first - begins[text_of[first]]
+    cuts = np.searchsorted(first, begins[1:])
+    columns = (names.view(np.int64), stretches.view(np.int64), place.astype(np.int32), n.astype(np.int32))
+    return list(zip(*[np.split(column, cuts) for column in columns]))
+
+
 def _phrase_finder(window: int) -> Callable[[], Callable]:
-    def prepare() -> Callable[[bytes | None], tuple]:
+    def prepare() -> Callable[[list[bytes | None]], list[tuple]]:
         hashes = WordHashes()
 
-        def find(text: bytes | None) -> tuple:
-            words = hashes((text or b"").split())
-            if len(words) < window:
-                return [], [], [], []
-            phrases = recompress(words, ROUNDS)
-            picked = pick_phrases(phrases, len(words), window)
-            first = np.flatnonzero(np.append(True, picked[1:] != picked[:-1]))
-            n = np.diff(np.append(first, len(picked)))
-            phrase = picked[first]
-            start = np.where(phrase < 0, 0, phrases.seen_from[phrase])
-            end = np.where(phrase < 0, 0, phrases.seen_to[phrase])
-            hasher = StretchHasher(words)
-            stretches = hasher(first, first + n + window - 1) + n.astype(np.uint64)
-            return hasher(start, end).view(np.int64), stretches.view(np.int64), first, n
+        def find(texts: list[bytes | None]) -> list[tuple]:
+            found, waiting, n_words = [], [], 0
+            for text in texts:
+                waiting.append(hashes((text or b"").split()))
+                n_words += len(waiting[-1])
+                if n_words >= WORDS_AT_ONCE:
+                    found += find_phrases(waiting, window)
+                    waiting, n_words = [], 0
+            return found + (find_phrases(waiting, window) if waiting else [])
 
         return find
 
@@ -149,7 +176,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     texts = docs.select("doc_id", "text", version)
     key = ["doc_id", "version"]
     phrases = stage_table(
-        map_texts(texts, PHRASES, _phrase_finder(window), key).select(
+        map_texts(texts, PHRASES, _phrase_finder(window), key, together=True).select(
             *key, F.inline(F.arrays_zip("phrase", "stretch", "first", "n"))
         ),
         "phrases",

@@ -42,6 +42,7 @@ def map_texts(
     prepare: Callable[[], Callable[..., Sequence[Any]]],
     keep: Iterable[str] | None = None,
     more: Sequence[str] = (),
+    together: bool = False,
 ) -> DataFrame:
     """Add columns computed from each row's whole ``text``.
 
@@ -49,7 +50,8 @@ def map_texts(
     (UTF-8 bytes, or None), and the values of the columns in ``more``, to the
     values of ``schema``.  ``keep`` names the
     columns of ``docs`` to carry along, all by default; a kept column with the
-    name of a new one gives way to it.
+    name of a new one gives way to it.  With ``together``, the function takes a
+    list of texts and returns a list of such values, one for each text.
     """
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     taken = {field.name.lower() for field in added}
@@ -63,8 +65,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
         for batch in batches:
-            values = zip(*batch.columns[len(kept) :])
-            rows = [measure(*[value.as_py() for value in row]) for row in values]
+            values = ([value.as_py() for value in row] for row in zip(*batch.columns[len(kept) :]))
+            rows = measure([text for text, in values]) if together else [measure(*row) for row in values]
             columns = zip(*rows) if rows else [[] for _ in types]
             made = [pa.array(column, kind) for column, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], names=names)

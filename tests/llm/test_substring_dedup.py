@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from outagewise.llm.recompression import recompress
-from outagewise.llm.substring_dedup import drop_repeated_passages
+from outagewise.llm.substring_dedup import drop_repeated_passages, find_phrases
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -64,3 +64,12 @@ def test_equal_stretches_get_equal_phrases():
 
 def test_empty_table(spark):
     assert drop_repeated_passages(documents(spark, {}).where("false")).count() == 0
+
+
+def test_phrases_of_a_text_do_not_depend_on_its_neighbours():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(0, 9, n).astype(np.uint64) for n in (0, 3, 4, 5, 60, 0, 7, 200, 4)]
+    together = find_phrases(texts, 5)
+    for text, found in zip(texts, together, strict=True):
+        for alone, column in zip(find_phrases([text], 5)[0], found, strict=True):
+            assert list(alone) == list(column)
