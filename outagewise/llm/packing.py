@@ -229,5 +229,14 @@ def pack_pieces(
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise and pack whole documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(token_pieces(docs, tokenizer_file, capacity), capacity)
+    """Tokenise and pack whole documents; see ``token_pieces`` and ``pack_pieces``.
+
+    Places are found for numbered lengths alone.  The token ids move once, to
+    meet their places, and are never sorted.
+    """
+    number = "piece number"
+    pieces = token_pieces(docs, tokenizer_file, capacity).withColumn(number, F.monotonically_increasing_id())
+    staged = stage_table(pieces, "token-pieces")
+    places = pack_pieces(staged.select(number, "length"), capacity).drop("length")
+    kept = [c for c in staged.columns if c.lower() not in ("sequence_id", "offset")]
+    return staged.select(*kept).join(places.hint("shuffle_hash"), number).drop(number)
