@@ -5,15 +5,9 @@
    bitmap.  Equal values cancel out, so the bits in which two sketches differ
    tell how many values differ, most precisely for similar texts.
 2. Texts with equal sets form one class, and only its first document goes on.
-3. Classes that share a band are candidates.  They aren't all compared with each
-   other: in each band all meet one centre, the member that shares most bands
-   with others and is usually the text that the rest was copied from.  Copies
-   that stay apart from it can only be alike if they share shingles that the
-   centre lacks, or if one of them is smaller than the centre.  So they are
-   dealt into blocks by the first of those shingles, and the blocks are treated
-   like bands.
-   A group of near copies takes about as many comparisons as it has members,
-   and no link between members of a band is lost.
+3. Classes that share a band are candidates.  ``linking`` compares them with one
+   centre each instead of with each other, and loses no link between members of
+   a band.
 4. Compared classes whose sketches differ too much are no link; the others are
    checked on their full shingle sets.  Linked classes form the groups.
 
@@ -28,18 +22,17 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagewise.llm.components import checkpointed, connected_components
+from outagewise.llm.components import checkpointed
+from outagewise.llm.linking import component_or, link_blocks
 from outagewise.llm.text import WordHashes, map_texts
 from outagewise.session import stage_table
 
 BAND_ROWS = 4
 MISSED = 1e-6
 SKETCH_BITS = 256
-# Blocks up to this size are compared pair by pair.
-SMALL_BLOCK = 128
 
 SIGNATURE = "n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -126,117 +119,17 @@ def _sets(width: int) -> Callable[[], Callable]:
     return prepare
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` % alike."""
-    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose odd sketches don't differ too much for a link."""
     differing = sum(
         F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)
     )
-    likely = (
-        pairs.distinct()
-        .join(sketches.toDF("a", "sketch_a"), "a")
+    return (
+        pairs.join(sketches.toDF("a", "sketch_a"), "a")
         .join(sketches.toDF("b", "sketch_b"), "b")
         .where(differing <= max_difference(percent))
         .select("a", "b")
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        likely.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
-        .select("a", "b")
-    )
-
-
-def _component(doc: str) -> Column:
-    return F.coalesce("component", doc).alias("component")
-
-
-def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows (block, doc, ...) of blocks whose members aren't all linked.
-
-    Of blocks with the same members, only one is kept.
-    """
-    columns = blocks.columns
-    known = blocks.join(components.toDF("doc", "component"), "doc", "left").select(*columns, _component("doc"))
-    apart = (
-        known.groupBy("block")
-        .agg(
-            (F.min("component") != F.max("component")).alias("apart"),
-            F.bit_xor(F.xxhash64("doc")).alias("members"),
-            F.count("*").alias("size"),
-        )
-        .where("apart")
-        .groupBy("members", "size")
-        .agg(F.min("block").alias("block"))
-    )
-    return known.join(apart.select("block"), "block").select(*columns, "component")
-
-
-def _link(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after adding ``links``."""
-    found = checkpointed(links)
-    return components if found.isEmpty() else connected_components(components.union(found))
-
-
-def _pairs(blocks: DataFrame, centres: DataFrame) -> DataFrame:
-    """All pairs of small blocks, and blocks without a new centre."""
-    rest = blocks.join(centres.select("block"), "block", "left_anti").select("block", "doc", "component")
-    return (
-        rest.toDF("block", "a", "part_a")
-        .join(rest.toDF("block", "b", "part_b"), "block")
-        .where("a < b and part_a != part_b")
-        .select("a", "b")
-    )
-
-
-def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """What the members of unlinked groups have that their centre lacks."""
-    return (
-        groups.join(sets.toDF("block", "centre_set"), "block")
-        .join(sets.toDF("doc", "own_set"), "doc")
-        .select(
-            "block",
-            "doc",
-            "component",
-            F.size("own_set").alias("size"),
-            F.size("centre_set").alias("centre_size"),
-            F.array_except("own_set", "centre_set").alias("added"),
-        )
-        .withColumn("common", F.col("size") - F.size("added"))
-    )
-
-
-def _first_added(percent: int) -> Column:
-    """As many of the added shingles as two like texts can't all have apart.
-
-    A text can lack at most size - ``percent`` % of size shingles of a like one.
-    With all sets in one order, what the centre lacks first, two like texts
-    share one of the first shingles beyond that number.  If that one is in the
-    centre, all that both texts added is among the first anyway.
-    """
-    return F.slice("added", 1, (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
-
-
-def _smaller_partners(deviations: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can be alike by what both share with the centre alone.
-
-    Both must share enough with the centre for their joint size, which only a
-    partner smaller than the centre allows to one that the centre isn't like.
-    """
-    largest = F.floor(F.col("common") * (100 + percent) / percent - F.col("size"))
-    sizes = F.sequence(F.ceil(F.col("size") * percent / 100), F.least(largest, F.col("centre_size") - 1))
-    possible = F.ceil(F.col("size") * percent / 100) <= F.least(largest, F.col("centre_size") - 1)
-    asking = deviations.where(possible).select(
-        "block", F.col("doc").alias("a"), F.col("component").alias("other"), F.explode(sizes).alias("size"),
-        F.col("size").alias("own_size"),
-    )
-    return (
-        asking.join(deviations.select("block", "size", "doc", "component", "common"), ["block", "size"])
-        .where(F.col("component") != F.col("other"))
-        .where(F.col("common") * (100 + percent) >= percent * (F.col("size") + F.col("own_size")))
-        .select("a", F.col("doc").alias("b"))
-    )
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -274,44 +167,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     sketches = classes.select("doc", "sketch").join(degrees.select("doc"), "doc", "left_semi")
 
-    blocks = members.select(F.col("band").alias("block"), "doc", "degree", F.col("doc").alias("component"))
-    used = degrees.select("doc").where("false")
-    components = used.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
-    partners = classes.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
-    smallest = 0
-    while True:
-        fresh = blocks.join(used, "doc", "left_anti")
-        best = F.max_by(F.struct("doc", "component"), F.struct("degree", -F.col("doc")))
-        centres = fresh.groupBy("block").agg(best.alias("best"))
-        centres = centres.select("block", F.col("best.doc").alias("centre"), F.col("best.component").alias("part"))
-        large = blocks.groupBy("block").count().where(F.col("count") > smallest)
-        centres = centres.join(large.select("block"), "block", "left_semi")
-        centres = checkpointed(centres)
-        stars = checkpointed(
-            blocks.join(centres, "block")
-            .where("doc != centre")
-            .select("centre", "doc", "degree", (F.col("part") != F.col("component")).alias("apart"))
-            .distinct()
-        )
-        pairs = stars.where("apart").select("centre", "doc").union(_pairs(blocks, centres)).union(partners)
-        components = _link(components, _links(pairs.toDF("a", "b"), sketches, sets, percent))
-        if stars.isEmpty():
-            break
-
-        groups = _mixed(stars.drop("apart").withColumnRenamed("centre", "block"), components)
-        deviations = stage_table(_deviations(groups.drop("degree"), sets), "deviations")
-        partners = _smaller_partners(deviations, percent)
-        used = checkpointed(used.union(centres.select("centre")).distinct())
-        apart = (
-            deviations.select("block", "doc", F.explode(_first_added(percent)).alias("shingle"))
-            .select(F.xxhash64("block", "shingle").alias("block"), "doc")
-            .join(degrees, "doc")
-        )
-        blocks = checkpointed(_mixed(apart.select("block", "doc", "degree"), components))
-        smallest = SMALL_BLOCK
-
+    components = link_blocks(
+        members.toDF("block", "doc", "degree"), sets, percent, lambda pairs: _likely(pairs, sketches, percent)
+    )
     grouped = classes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "set_key", _component("doc")
+        "set_key", component_or("doc")
     )
     return signed.join(grouped, "set_key", "left").select(
         "doc_id",

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from outagewise.llm import near_dedup
+from outagewise.llm import linking, near_dedup
 from outagewise.llm.components import connected_components
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -39,7 +39,7 @@ def edited(text, rng, n):
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_groups_match_all_pairs(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(near_dedup, "SMALL_BLOCK", 12)
+    monkeypatch.setattr(linking, "SMALL_BLOCK", 12)
     rng = random.Random(width)
     texts = {**ODD_TEXTS, 910: "two words", 911: "Two  words", 912: "two words more"}
     for group in range(6):
