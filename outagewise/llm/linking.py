@@ -90,6 +90,20 @@ def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def with_partners(blocks: DataFrame, percent: int) -> DataFrame:
+    """The rows (block, doc) of members that can have a partner in their block.
+
+    ``blocks`` holds (block, doc, size, place): members share one shingle, which
+    has this place in the order of their own sets.  For two that share none before
+    it, only what comes from there on is left to share.  If that is little, only
+    smaller sets can be alike; members leave if the block has none small enough.
+    """
+    left = F.col("size") - F.col("place")
+    reach = blocks.withColumn("largest", F.floor(left * (100 + percent) / percent - F.col("size")))
+    least = blocks.groupBy("block").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1")
+    return reach.join(least, "block").where("largest >= least").select("block", "doc")
+
+
 def _split(deviations: DataFrame, percent: int) -> DataFrame:
     """Smaller blocks (block, doc) by the rarest shingles that the centre lacks.
 
@@ -99,9 +113,6 @@ def _split(deviations: DataFrame, percent: int) -> DataFrame:
     beyond that number.  If that one is in the centre, they share nothing that
     it lacks.  A shingle that only one member has takes a place in this order
     but makes no block, so text of their own keeps members apart at once.
-
-    Whoever meets first in a late place has little left to share, which only
-    smaller partners allow.  Members without one small enough leave the block.
     """
     added = deviations.select(
         "block", "doc", "size", F.size("added").alias("n_added"), F.explode("added").alias("shingle")
@@ -119,15 +130,8 @@ def _split(deviations: DataFrame, percent: int) -> DataFrame:
         .withColumn("place", F.col("own") + F.col("pos"))
         .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100))
     )
-    left = F.col("size") - F.col("place")
-    blocks = shared.select(
-        F.xxhash64("block", "col.shingle").alias("block"),
-        "doc",
-        "size",
-        F.floor(left * (100 + percent) / percent - F.col("size")).alias("largest"),
-    )
-    least = blocks.groupBy("block").agg(F.min("size").alias("least"))
-    return blocks.join(least, "block").where("largest >= least").select("block", "doc")
+    blocks = shared.select(F.xxhash64("block", "col.shingle").alias("block"), "doc", "size", "place")
+    return with_partners(blocks, percent)
 
 
 def _smaller_partners(deviations: DataFrame, percent: int) -> DataFrame:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from outagewise.llm import (
     captures,
     decontamination,
+    filter_audit,
     line_dedup,
     near_dedup,
+    ngram_join,
     packing,
     quality_classifier,
     quality_rules,
     substring_dedup,
     token_counts,
     url_filter,
+    vector_codes,
 )
 from outagewise.session import scratch_path
 
@@ -148,6 +151,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of running them."""
+    documents = _table(spark, folder, "documents")
+    population = filter_audit.labelled_population(documents, _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(population, filter_audit.text_filters(documents))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of its label."""
+    packed = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    return vector_codes.summed_by(packed.codes, "error", "label", "label_error").select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.sha2(vector_codes.codebook_text(packed.codebooks), 256).alias("codebooks_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles are at least 90 % alike."""
+    return ngram_join.join_similar(_table(spark, folder, "documents"), width=3, percent=90)
+
+
 # Hosts and paths that people have decided on.
 CURATED_URLS = (
     url_filter.UrlRule("block", "net", "/"),
