@@ -91,7 +91,7 @@ def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def with_partners(blocks: DataFrame, percent: int) -> DataFrame:
-    """The rows (block, doc) of members that can have a partner in their block.
+    """The (block, doc) of members that can have a partner in their block.
 
     ``blocks`` holds (block, doc, size, place): members share one shingle, which
     has this place in the order of their own sets.  For two that share none before
@@ -160,6 +160,7 @@ def link_blocks(
     sets: DataFrame,
     percent: int,
     likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    more: DataFrame | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` of the linked members of ``blocks``.
 
@@ -167,12 +168,13 @@ def link_blocks(
     member shares with others; ``sets`` holds (doc, array of distinct shingles).
     Members are linked if their sets are at least ``percent`` % alike.
     ``likely`` drops pairs (a, b) that can't be before their sets are compared.
+    The pairs in ``more`` are compared too.
     As its centre leaves a block when it is split, the rounds come to an end.
     """
     degrees = blocks.select("doc", "degree").distinct()
     blocks = blocks.withColumn("component", F.col("doc"))
     components = degrees.where("false").select(F.col("doc").alias("node"), F.col("doc").alias("component"))
-    partners = degrees.where("false").select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    partners = more if more is not None else degrees.where("false").select(F.col("doc").alias("a"), F.col("doc").alias("b"))
     smallest = 1
     while True:
         best = F.max_by(F.struct("doc", "component"), F.struct("degree", -F.col("doc")))

@@ -6,9 +6,10 @@
 2. A prefix longer by k must share k shingles more.  Each document chooses: the
    more candidates the frequencies of its shingles promise, the longer it makes
    its prefix, until comparing prefixes would cost more than it saves.
-3. Documents that share a prefix shingle are candidates.  Only those that share as
-   many as both their prefixes demand are compared on their whole sets.
-   ``linking`` keeps groups of near copies from meeting pair by pair.
+3. Documents that share prefix shingles are candidates.  Only those that share as
+   many as both their prefixes demand are compared on their whole sets.  Shingles
+   that few documents have list their pairs; for the others, ``linking`` keeps
+   groups of near copies from meeting pair by pair.
 
 Frequencies count all documents.  Only shingles in at least one of a thousand are
 listed; how many there can be depends on the length of documents and not on
@@ -17,6 +18,7 @@ their number.  The others count as rare, which changes the cost, never the resul
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,6 +35,12 @@ from outagewise.session import stage_table
 
 # A shingle is frequent if at least one of so many documents has it.
 FREQUENT = 1000
+# Documents that share a prefix shingle are paired if they are so many at most.
+FEW = 8
+# What a row costs, in shingles compared.
+ROW_COST = 30
+# How often documents that share too little are sorted out before any are compared.
+SIFTED = 3
 # Documents whose shingles a task counts at once.
 COUNTED = 4000
 
@@ -77,17 +85,24 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[order], np.array([row[1] for row in found], np.int64)[order]
 
 
+def least_matches(size: int, least_shared: int) -> int:
+    """Prefix shingles that a set of this size demands at least."""
+    return max(1, min(math.isqrt(size // 2), least_shared))
+
+
 def choose_matches(counts: np.ndarray, n_first: int) -> int:
     """How many prefix shingles to demand, at the least estimated cost.
 
     ``counts`` has the frequency of every shingle of a set in order; the prefix for
-    one match has ``n_first``.  Every candidate costs a look at both prefixes.  Of
-    all that share prefix shingles, at most their number over ``matches`` share so
-    many, and each of those costs a look at the whole set.
+    one match has ``n_first``.  Even a rare shingle may have one more document.
+    Every prefix shingle costs a row, and every candidate a look at both prefixes.
+    Of all that share prefix shingles, at most their number over the matches share
+    so many, and each of those costs a look at the whole set.
     """
-    sums = np.cumsum(counts)[n_first - 1 :]
+    sums = np.cumsum(counts + 1)[n_first - 1 :]
     matches = np.arange(1, len(sums) + 1)
-    return int(np.argmin(sums[0] * (n_first + matches) + sums / matches * len(counts))) + 1
+    costs = (ROW_COST + sums[0]) * (n_first + matches) + sums / matches * len(counts)
+    return max(int(np.argmin(costs)) + 1, least_matches(len(counts), len(sums)))
 
 
 def _prefixes(width: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable[[], Callable]:
@@ -136,6 +151,47 @@ def _sharing_enough(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_prefixes(placed: DataFrame, percent: int) -> DataFrame:
+    """Prefix shingles that several documents have, ``n`` of them.
+
+    A document stays if it shares as many as the smallest like one demands.  Those
+    that go may leave others alone with a shingle, so this is done a few times.
+    """
+    smallest = F.ceil(F.col("size") * percent / 100)
+    demanded = F.least("matches", F.floor(F.sqrt(F.floor(smallest / 2))), F.ceil(smallest * percent / 100))
+    for _ in range(SIFTED):
+        counts = placed.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
+        shared = checkpointed(placed.join(counts, "block"))
+        enough = shared.groupBy("doc", "size", "matches").count().where(F.col("count") >= demanded)
+        placed = shared.drop("n").join(enough.select("doc"), "doc", "left_semi")
+    return shared
+
+
+def _listed_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can share as many prefix shingles as both demand.
+
+    ``shared`` has the prefix shingles that several documents have, ``n`` of them.
+    Where these are few, all pairs are counted; of the other shingles, a pair can
+    share as many as either document has.
+    """
+    few = shared.where(F.col("n") <= FEW).select("block", "doc", "size", "matches")
+    common = (
+        few.toDF("block", "a", "size_a", "matches_a")
+        .join(few.toDF("block", "b", "size_b", "matches_b"), "block")
+        .where((F.col("a") < F.col("b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+        .groupBy("a", "b", F.least("matches_a", "matches_b").alias("matches"))
+        .agg(F.count("*").alias("common"))
+    )
+    others = shared.where(F.col("n") > FEW).groupBy("doc").agg(F.count("*").alias("others"))
+    more = F.least(*[F.coalesce(f"others_{s}", F.lit(0)) for s in "ab"])
+    return (
+        common.join(others.toDF("a", "others_a"), "a", "left")
+        .join(others.toDF("b", "others_b"), "b", "left")
+        .where(F.col("common") + more >= F.col("matches"))
+        .select("a", "b")
+    )
+
+
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of similar documents that every document belongs to.
 
@@ -160,14 +216,17 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         ),
         "set-classes",
     )
-    first = F.posexplode(F.slice("prefix", 1, F.col("n_first"))).alias("place", "block")
-    placed = classes.select("doc", F.col("n_shingles").alias("size"), first)
-    blocks = checkpointed(with_partners(placed.select("block", "doc", "size", "place"), percent))
-    shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = checkpointed(blocks.join(shared, "block"))
-    degrees = checkpointed(crowded.groupBy("doc").agg(F.sum("n").alias("degree")))
-
-    wanted = degrees.select(F.col("doc").alias("doc_id"))
+    placed = classes.select(
+        "doc", F.col("n_shingles").alias("size"), "n_first", "matches", F.posexplode("prefix").alias("place", "block")
+    )
+    shared = _sharing_prefixes(placed, percent)
+    pairs = checkpointed(_listed_pairs(shared, percent))
+    crowded = shared.where((F.col("n") > FEW) & (F.col("place") < F.col("n_first")))
+    blocks = checkpointed(with_partners(crowded.select("block", "doc", "size", "place"), percent))
+    degrees = checkpointed(blocks.groupBy("doc").agg(F.count("*").alias("degree")))
+
+    ids = degrees.select("doc").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    wanted = checkpointed(ids.select(F.col("doc").alias("doc_id")))
     sets = stage_table(
         map_texts(texts.join(wanted, "doc_id", "left_semi"), "shingles array<long>", _sets(width), ["doc_id"])
         .groupBy("doc_id")
@@ -175,8 +234,8 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         "shingle-sets",
     )
     prefixes = classes.join(wanted.toDF("doc"), "doc", "left_semi").select("doc", "n_first", "matches", "prefix")
-    members = crowded.join(degrees, "doc").select("block", "doc", "degree")
-    components = link_blocks(members, sets, percent, lambda pairs: _sharing_enough(pairs, prefixes))
+    members = blocks.join(degrees, "doc").select("block", "doc", "degree")
+    components = link_blocks(members, sets, percent, lambda found: _sharing_enough(found, prefixes), pairs)
     grouped = classes.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
         "set_key", component_or("doc")
     )

@@ -41,8 +41,8 @@ def test_frequencies_count_all_documents(spark, monkeypatch):
 
 def test_more_candidates_demand_more_matches():
     rare, common = np.zeros(200, np.int64), np.full(200, 5000)
-    assert ngram_join.choose_matches(rare, 21) == 1
-    assert ngram_join.choose_matches(common, 21) > 3
+    assert 10 <= ngram_join.choose_matches(rare, 21) < ngram_join.choose_matches(common, 21) < 20
+    assert ngram_join.choose_matches(rare[:1], 1) == 1
 
 
 def test_repeated_rows_and_empty_table(spark):
