@@ -1,6 +1,6 @@
 """Small hand-built inputs for tests.
 
-The zone names, site ids and workbook paths below are made up for the tests.
+The site ids and workbook paths below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -11,46 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outagewise.sources.tables import SCHEMAS, OutageSources
 
-# Zone map used by the hand-built workbooks (made up for the tests).
+# Zones of the operator's zone map (table ``zone_regions``), with their regions.
 TEST_ZONES = [
-    ("AKSEN", "R2"),
-    ("GOR", "R1"),
-    ("KORVA", "R1"),
-    ("NAGOL", "R2"),
-    ("NANTO", "R2"),
-    ("NARIN", "R1"),
-    ("PUVONORTH", "R1"),
-    ("SARIL", "R1"),
+    ("BREVANDA", "R1"),
+    ("KORVATH", "R1"),
+    ("MELUNA", "R1"),
+    ("TELWIN", "R1"),
+    ("ZANTORI", "R1"),
+    ("FENWALD", "R2"),
+    ("HALDRIM", "R2"),
+    ("PERONTA", "R2"),
 ]
 
 HEADERS = ["NSS_ID", "ZONE", "SITE/SECTOR", "AGEING in Hrs"]
 
 # The 25-row edge workbook: (tech, row_no, nss_id, zone, site_sector, ageing_hrs).
 EDGE_ROWS = [
-    ("2G", 2, "A", "VI_GOR", "SITE", 0.5),
-    ("2G", 3, "B", " vi_narin ", " site ", 5.0),
-    ("2G", 4, "C", "GOR", "SITE", 1.0),
-    ("2G", 5, "C", "GOR", "SITE", 3.99),
-    ("2G", 6, "C", "GOR", "SITE", 4.0),
-    ("2G", 7, "D", "AKSEN", "SITE", 12.0),
-    ("2G", 8, None, "SARIL", "SITE", 2.0),
-    ("2G", 9, "E", "GOR", "SECTOR", 24.0),
-    ("2G", 10, "E", "GOR", "SECTOR", 24.0),
+    ("2G", 2, "A", "VI_BREVANDA", "SITE", 0.5),
+    ("2G", 3, "B", " vi_meluna ", " site ", 5.0),
+    ("2G", 4, "C", "BREVANDA", "SITE", 1.0),
+    ("2G", 5, "C", "BREVANDA", "SITE", 3.99),
+    ("2G", 6, "C", "BREVANDA", "SITE", 4.0),
+    ("2G", 7, "D", "FENWALD", "SITE", 12.0),
+    ("2G", 8, None, "TELWIN", "SITE", 2.0),
+    ("2G", 9, "E", "BREVANDA", "SECTOR", 24.0),
+    ("2G", 10, "E", "BREVANDA", "SECTOR", 24.0),
     ("2G", 11, "F", "VI_NOZONE", "SITE", 0.0),
-    ("2G", 12, "G", "MURIN", "SITE", 2.0),
+    ("2G", 12, "G", "ELSEWHERE", "SITE", 2.0),
     ("2G", 13, "H", None, "SITE", 2.0),
-    ("4G", 2, "A", "GOR", "SITE", 30.0),
-    ("4G", 3, "B", "NAGOL", "SITE", 11.0),
-    ("4G", 4, "D", "AKSEN", "SITE", None),
-    ("4G", 5, "I", "NANTO", "SITE", 23.99),
-    ("4G", 6, "E", "NAGOL", "Sector", 0.99),
+    ("4G", 2, "A", "BREVANDA", "SITE", 30.0),
+    ("4G", 3, "B", "HALDRIM", "SITE", 11.0),
+    ("4G", 4, "D", "FENWALD", "SITE", None),
+    ("4G", 5, "I", "PERONTA", "SITE", 23.99),
+    ("4G", 6, "E", "HALDRIM", "Sector", 0.99),
     ("4G", 7, "F", "NOZONE", "SITE", 2.0),
     ("4G", 8, "J", "NOZONE", None, 50.0),
-    ("4G", 9, "K", "VI_ GOR", "SITE", 2.0),
-    ("4G", 10, "L", "GOR", "SITE", -1.0),
-    ("4G", 11, "M", "PUVONORTH", "small cell", 6.0),
-    ("5G", 2, "A", "GOR", "SITE", 2.0),
-    ("5G", 3, "N", "GOR", "SMALLCELL", 2.0),
+    ("4G", 9, "K", "VI_ BREVANDA", "SITE", 2.0),
+    ("4G", 10, "L", "BREVANDA", "SITE", -1.0),
+    ("4G", 11, "M", "ZANTORI", "small cell", 6.0),
+    ("5G", 2, "A", "BREVANDA", "SITE", 2.0),
+    ("5G", 3, "N", "BREVANDA", "SMALLCELL", 2.0),
     ("5G", 4, "O", "NO ZONE", "SITE", 2.0),
 ]
 

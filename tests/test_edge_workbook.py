@@ -30,33 +30,33 @@ def separate(spark):
 
 def test_site_combined(combined):
     assert _cells(combined, "Site") == {
-        ("GOR", "2G", ">1Hrs"): 1,
-        ("GOR", "2G", ">4Hrs"): 1,
-        ("GOR", "5G", ">1Hrs"): 1,
-        ("GOR", "2G+4G", ">24Hrs"): 1,
-        ("NARIN", "2G+4G", ">4Hrs"): 1,
-        ("AKSEN", "2G", ">12Hrs"): 1,
-        ("NANTO", "4G", ">12Hrs"): 1,
+        ("BREVANDA", "2G", ">1Hrs"): 1,
+        ("BREVANDA", "2G", ">4Hrs"): 1,
+        ("BREVANDA", "5G", ">1Hrs"): 1,
+        ("BREVANDA", "2G+4G", ">24Hrs"): 1,
+        ("MELUNA", "2G+4G", ">4Hrs"): 1,
+        ("FENWALD", "2G", ">12Hrs"): 1,
+        ("PERONTA", "4G", ">12Hrs"): 1,
     }
 
 
 def test_site_separate(separate):
     assert _cells(separate, "Site") == {
-        ("GOR", "2G", "<1Hrs"): 1,
-        ("GOR", "2G", ">1Hrs"): 1,
-        ("GOR", "2G", ">4Hrs"): 1,
-        ("GOR", "4G", ">24Hrs"): 1,
-        ("GOR", "5G", ">1Hrs"): 1,
-        ("NARIN", "2G", ">4Hrs"): 1,
-        ("AKSEN", "2G", ">12Hrs"): 1,
-        ("NAGOL", "4G", ">4Hrs"): 1,
-        ("NANTO", "4G", ">12Hrs"): 1,
+        ("BREVANDA", "2G", "<1Hrs"): 1,
+        ("BREVANDA", "2G", ">1Hrs"): 1,
+        ("BREVANDA", "2G", ">4Hrs"): 1,
+        ("BREVANDA", "4G", ">24Hrs"): 1,
+        ("BREVANDA", "5G", ">1Hrs"): 1,
+        ("MELUNA", "2G", ">4Hrs"): 1,
+        ("FENWALD", "2G", ">12Hrs"): 1,
+        ("HALDRIM", "4G", ">4Hrs"): 1,
+        ("PERONTA", "4G", ">12Hrs"): 1,
     }
 
 
 def test_row_count_reports(combined):
-    assert _cells(combined, "Sector") == {("GOR", "2G", ">24Hrs"): 2, ("NAGOL", "4G", "<1Hrs"): 1}
-    assert _cells(combined, "Small Cell") == {("PUVONORTH", "4G", ">4Hrs"): 1}
+    assert _cells(combined, "Sector") == {("BREVANDA", "2G", ">24Hrs"): 2, ("HALDRIM", "4G", "<1Hrs"): 1}
+    assert _cells(combined, "Small Cell") == {("ZANTORI", "4G", ">4Hrs"): 1}
     assert _cells(combined, "No Zone") == {
         ("NOZONE", "2G", "<1Hrs"): 1,
         ("NOZONE", "4G", ">1Hrs"): 1,
@@ -84,19 +84,19 @@ def test_region_totals_and_order(combined):
     lines = combined.reports.where(F.col("report") == "Site").orderBy("row_order").collect()
     kinds = [(r.row_kind, r.region, r.zone) for r in lines]
     assert kinds == [
-        ("zone", "R1", "GOR"),
-        ("zone", "R1", "NARIN"),
-        ("zone", "R1", "SARIL"),
+        ("zone", "R1", "BREVANDA"),
+        ("zone", "R1", "MELUNA"),
+        ("zone", "R1", "TELWIN"),
         ("subtotal", "R1", "R1 Total"),
-        ("zone", "R2", "AKSEN"),
-        ("zone", "R2", "NANTO"),
+        ("zone", "R2", "FENWALD"),
+        ("zone", "R2", "PERONTA"),
         ("subtotal", "R2", "R2 Total"),
         ("grand_total", "Grand Total", ""),
     ]
     totals = {r.zone: sum(r[c] for c in ("t2g_total", "t4g_total", "t5g_total", "t2g4g_total"))
               for r in lines}
     assert totals["R1 Total"] == 5 and totals["R2 Total"] == 2 and totals[""] == 7
-    assert totals["SARIL"] == 0
+    assert totals["TELWIN"] == 0
 
 
 def test_technologies_in_block_order(combined):
@@ -112,7 +112,7 @@ def test_technologies_in_block_order(combined):
 def test_merge_rows(combined):
     merged = {(r.tech, r.source_tech, r.row_no, r.nss_id, r.zone, r.bucket)
               for r in combined.merged_site_rows.collect()}
-    assert ("2G+4G", "4G", 2, "A", "GOR", ">24Hrs") in merged
-    assert ("2G+4G", "2G", 3, "B", "NARIN", ">4Hrs") in merged
+    assert ("2G+4G", "4G", 2, "A", "BREVANDA", ">24Hrs") in merged
+    assert ("2G+4G", "2G", 3, "B", "MELUNA", ">4Hrs") in merged
     assert not any(r[3] == "A" and r[0] in ("2G", "4G") for r in merged)
-    assert ("5G", "5G", 2, "A", "GOR", ">1Hrs") in merged
+    assert ("5G", "5G", 2, "A", "BREVANDA", ">1Hrs") in merged

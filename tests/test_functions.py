@@ -15,15 +15,15 @@ def _one(spark, values, dtype, expr):
 
 
 def test_clean_zone(spark):
-    values = ["\tgor ", "NAVI_MURIN", "VI_VI_GOR", "VI_ GOR", None, " Gor　", " vi_melu "]
+    values = ["\tbrevanda ", "NAVI_ELSEWHERE", "VI_VI_BREVANDA", "VI_ BREVANDA", None, " Brevanda　", " vi_meluna "]
     assert _one(spark, values, T.StringType(), clean_zone) == [
-        "GOR", "NAMURIN", "GOR", " GOR", None, "GOR", "MELU",
+        "BREVANDA", "NAELSEWHERE", "BREVANDA", " BREVANDA", None, "BREVANDA", "MELUNA",
     ]
 
 
 def test_clean_zone_ignores_case_and_padding(spark):
-    variants = ["Korva", " KORVA\t", "korva ", " Korva"]
-    assert set(_one(spark, variants, T.StringType(), clean_zone)) == {"KORVA"}
+    variants = ["Korvath", " KORVATH\t", "korvath ", " Korvath"]
+    assert set(_one(spark, variants, T.StringType(), clean_zone)) == {"KORVATH"}
 
 
 def test_normalize_type(spark):

@@ -13,11 +13,11 @@ from outagewise.plans.reports import ReportRun
 from tests.builders import make_sources
 
 # Made-up zones and ids for generated rows; odd spellings included.
-ZONES = ["GOR", "vi_gor ", "NAGOL", "AKSEN", "NOZONE", "MURIN", None, ""]
+ZONES = ["BREVANDA", "vi_brevanda ", "HALDRIM", "FENWALD", "NOZONE", "ELSEWHERE", None, ""]
 TYPES = ["SITE", " site", "SECTOR", "SMALL CELL", None, "OTHER"]
 IDS = ["A", "B", "C", "A ", "a", "0", None, "N/A"]
 AGES = [0.0, 0.5, 1.0, 3.99, 4.0, 11.0, 12.0, 24.0, 100.0, -1.0, None, float("nan")]
-REGION = {"GOR": "R1", "NAGOL": "R2", "AKSEN": "R2"}
+REGION = {"BREVANDA": "R1", "HALDRIM": "R2", "FENWALD": "R2"}
 
 
 def _bucket(h):

@@ -13,7 +13,7 @@ from outagewise.streaming.landing import published_table
 from tests.builders import EDGE_ROWS, make_sources
 from tests.compare import canonical
 
-SECOND = [("2G", 2, "X", "GOR", "SITE", 5.0), ("4G", 2, "X", "AKSEN", "SITE", 30.0)]
+SECOND = [("2G", 2, "X", "BREVANDA", "SITE", 5.0), ("4G", 2, "X", "FENWALD", "SITE", 30.0)]
 
 
 def _rows(df):
@@ -114,7 +114,7 @@ def test_stream_sees_tables_that_land_after_its_start(spark):
 
 
 def test_failed_sheets_are_skipped_whole(spark):
-    rows = EDGE_ROWS + [("5G", 9, "Z", "GOR", "SITE", None, "pending")]
+    rows = EDGE_ROWS + [("5G", 9, "Z", "BREVANDA", "SITE", None, "pending")]
     run = ReportRun(make_sources(spark, {"wb/a.xlsx": rows}))
     status = {r.tech: r.status for r in run.status.collect()}
     assert status == {"2G": "loaded", "4G": "loaded", "5G": "failed"}

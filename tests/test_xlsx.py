@@ -43,8 +43,8 @@ def _workbook(path: str, sheets: dict[str, str], shared: list[str]) -> None:
 def test_decode_rows_and_sheets(spark):
     root = tempfile.mkdtemp(prefix="xlsx-")
     os.makedirs(f"{root}/in")
-    # Shared strings: 0 NSS_ID, 1 ' ZONE ', 2 SITE/SECTOR, 3 AGEING in Hrs, 4 GOR, 5 SITE, 6 N/A
-    shared = ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs", "GOR", "SITE", "N/A"]
+    # Shared strings: 0 NSS_ID, 1 ' ZONE ', 2 SITE/SECTOR, 3 AGEING in Hrs, 4 BREVANDA, 5 SITE, 6 N/A
+    shared = ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs", "BREVANDA", "SITE", "N/A"]
     header = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" t="s"><v>3</v></c></row>'
     two_g = header + (
         '<row r="2"><c r="A2"><v>101</v></c><c r="B2" t="s"><v>4</v></c><c r="C2" t="s"><v>5</v></c><c r="D2"><v>2.5</v></c></row>'
@@ -57,7 +57,7 @@ def test_decode_rows_and_sheets(spark):
     rows = {r.row_no: r for r in decoded_rows(cells).collect()}
     assert set(rows) == {2, 4}
     assert rows[2].batch_id == "/in/one.xlsx"
-    assert (rows[2].nss_id, rows[2].zone, rows[2].site_sector, rows[2].ageing_hrs) == ("101", "GOR", "SITE", 2.5)
+    assert (rows[2].nss_id, rows[2].zone, rows[2].site_sector, rows[2].ageing_hrs) == ("101", "BREVANDA", "SITE", 2.5)
     assert (rows[4].nss_id, rows[4].site_sector, rows[4].ageing_hrs, rows[4].ageing_text) == ("A7", None, None, None)
     sheets = {(r.sheet, r.sheet_index): r.headers for r in decoded_sheets(cells).collect()}
     assert sheets[("2G", 0)] == ["NSS_ID", " ZONE ", "SITE/SECTOR", "AGEING in Hrs"]
@@ -103,15 +103,15 @@ def test_any_damage_gives_one_error_row(tmp_path):
 
 
 def test_reports_straight_from_workbook_files(spark, tmp_path):
-    shared = ["NSS_ID", "ZONE", "SITE/SECTOR", "AGEING in Hrs", "GOR", "SITE"]
+    shared = ["NSS_ID", "ZONE", "SITE/SECTOR", "AGEING in Hrs", "BREVANDA", "SITE"]
     header = "<row>" + "".join(f'<c t="s"><v>{i}</v></c>' for i in range(4)) + "</row>"
     row = '<row><c><v>{}</v></c><c t="s"><v>4</v></c><c t="s"><v>5</v></c><c><v>{}</v></c></row>'
     sheets = {"2G": header + row.format("1.5E15", 2) + row.format(7, 30), "4G": header + row.format(7, 0.5)}
     _workbook(str(tmp_path / "a.xlsx"), sheets, shared)
     files = [("a", (tmp_path / "a.xlsx").read_bytes()), ("b", b"no workbook"), ("c", b"")]
-    zones = spark.createDataFrame([("GOR", "R1")], "zone string, region string")
+    zones = spark.createDataFrame([("BREVANDA", "R1")], "zone string, region string")
     run = ReportRun(workbook_sources(spark.createDataFrame(files, "path string, content binary"), zones))
     lines = run.reports.where("report = 'Site' and row_kind = 'zone'").collect()
-    assert [(r.batch_id, r.zone, r.t2g_gt1h, r.t2g4g_gt24h, r.t4g_total) for r in lines] == [("a", "GOR", 1, 1, 0)]
+    assert [(r.batch_id, r.zone, r.t2g_gt1h, r.t2g4g_gt24h, r.t4g_total) for r in lines] == [("a", "BREVANDA", 1, 1, 0)]
     assert {r.nss_id for r in run.sources.rows.collect()} == {"1500000000000000", "7"}
     assert {r.batch_id for r in run.diagnostics.where("severity = 'error'").collect()} == {"b", "c"}
