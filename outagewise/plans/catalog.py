@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagewise.config import REPORTS, VALUE_COLUMNS
-from outagewise.operators import archive, crosstab, ingest, merge, refresh, tagging
+from outagewise.config import REPORT_SHEETS, REPORTS, VALUE_COLUMNS
+from outagewise.operators import archive, crosstab, downtime, ingest, merge, refresh, tagging
 from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
 from outagewise.session import scratch_path
-from outagewise.sources import xlsx
+from outagewise.sources import workbook_writer, xlsx
 from outagewise.sources.tables import load_sources, read_table
 from outagewise.streaming import landing
 
@@ -342,6 +342,13 @@ def approx_site_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def site_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous outages of each site and technology, joined over all snapshots."""
+    run = _run(spark, folder)
+    src = run.sources
+    return downtime.site_downtime(downtime.site_periods(src.rows, run.status, src.listing))
+
+
 # Archived reports -----------------------------------------------------------
 
 
@@ -475,6 +482,38 @@ def decoded_sheet_listing(spark: SparkSession, folder: str) -> DataFrame:
     return xlsx.decoded_sheets(xlsx.decode_files(files))
 
 
+def report_archive_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-row values of the finished report sheets inside raw .xlsx files."""
+    files = spark.read.parquet(f"{folder}/workbook_contents.parquet")
+    return archive.report_archive_load(xlsx.report_cells(xlsx.decode_files(files, REPORT_SHEETS)))
+
+
+def _workbook_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, ReportRun]:
+    files = spark.read.parquet(f"{folder}/workbook_contents.parquet")
+    cells = xlsx.decode_files(files)
+    sources = xlsx.workbook_sources(files, read_table(spark, folder, "zone_regions"), cells)
+    return files, cells, ReportRun(sources).materialize()
+
+
+def finished_report_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every count of a finished report sheet that differs from the file's own source rows."""
+    _, cells, run = _workbook_run(spark, folder)
+    return plan.finished_report_check(run, cells)
+
+
+def updated_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every workbook with its four report sheets and list the cells of these sheets.
+
+    The cells are read back from the written files, from row 2 on.
+    """
+    files, _, run = _workbook_run(spark, folder)
+    output = scratch_path(spark, "workbooks")
+    reports = workbook_writer.packed_reports(run.reports, crosstab.technologies_present(run.cells))
+    written = workbook_writer.write_workbooks(files, reports, output)
+    cells = xlsx.report_cells(xlsx.decode_files(workbook_writer.read_workbooks(written, output), REPORT_SHEETS))
+    return cells.where("row_no >= 2 and value != ''")
+
+
 def reports_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The four finished reports, 2G+4G merged, straight from raw .xlsx files."""
     files = spark.read.parquet(f"{folder}/workbook_contents.parquet")

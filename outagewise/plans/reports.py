@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from outagewise.config import (
     AGE_BUCKETS,
+    MERGED_TECH,
     REPORT_TECHS,
     REPORTS,
     TECH_SLUGS,
@@ -29,9 +30,10 @@ from outagewise.config import (
     VALUE_COLUMNS,
     ReportDefinition,
 )
-from outagewise.operators import crosstab, ingest, merge, tagging
+from outagewise.operators import archive, crosstab, ingest, merge, tagging
 from outagewise.session import stage_table
 from outagewise.sources.tables import OutageSources
+from outagewise.sources.xlsx import report_cells
 
 LINE_COLUMNS = ("batch_id", "report", "row_kind", "row_order", "region", "zone", *VALUE_COLUMNS)
 DIAGNOSTIC_COLUMNS = ("batch_id", "code", "subject", "severity", "message")
@@ -460,3 +462,26 @@ def approx_site_counts(run: ReportRun, rsd: float = SKETCH_RSD) -> DataFrame:
         .groupBy("batch_id", "region", "zone", "tech", "bucket")
         .agg(F.approx_count_distinct("nss_id", rsd).cast("double").alias("n_est"))
     )
+
+
+def finished_report_check(run: ReportRun, cells: DataFrame) -> DataFrame:
+    """Counts of finished report sheets that their workbook's source sheets don't give.
+
+    ``cells`` are the decoded cells of the workbooks that ``run`` builds.  The Site
+    sheet is compared with the 2G+4G merge if its row 2 names that column.
+    """
+    site = run.build.distinct_reports[0]
+    grid = report_cells(cells)
+    sheets = cells.where((F.col("row_no") == 0) & F.col("sheet").isin([d.name for d in run.definitions]))
+    sheets = sheets.select("batch_id", F.col("sheet").alias("report")).join(run.batches, "batch_id", "left_semi")
+    merged = grid.where((F.col("sheet") == site) & (F.col("row_no") == 2) & (F.col("value") == MERGED_TECH))
+    merged = stage_table(merged.select("batch_id").distinct(), "merged-site-sheets")
+    apart = run.without_merge().cells.where(F.col("report") == site)
+    rebuilt = (
+        run.cells.where(F.col("report") != site)
+        .unionByName(run.cells.where(F.col("report") == site).join(merged, "batch_id", "left_semi"))
+        .unionByName(apart.join(merged, "batch_id", "left_anti"))
+        .withColumnRenamed("n", "rebuilt")
+    )
+    both = (table.join(sheets, ["batch_id", "report"], "left_semi") for table in (archive.stored_counts(grid), rebuilt))
+    return archive.compare_counts(*both)

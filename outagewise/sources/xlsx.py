@@ -2,8 +2,9 @@
 
 Each file is one ``binaryFile`` row.  Inside ``mapInArrow`` a small decoder
 opens the zip container and streams every worksheet into long *cells*
-(``batch_id, sheet, sheet_index, row_no, col_no, text, number``); a file that
-cannot be opened becomes one row with ``error`` set.  Everything after that
+(``batch_id, sheet, sheet_index, row_no, col_no, text, number, code``); ``code`` is
+an error code such as ``#N/A``, and a cell that is stored blank has no value at all.
+A file that cannot be opened becomes one row with ``error`` set.  Everything after that
 is Spark: the header row of each sheet becomes ``source_sheets``, and the
 data rows of technology sheets are widened by header name into
 ``outage_rows``.  A workbook cannot be split, so parallelism is per file.
@@ -14,21 +15,22 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outagewise.config import SOURCE_TECHS
+from outagewise.config import REPORT_SHEETS, SOURCE_TECHS
 from outagewise.functions.cleaning import strip_ws
 from outagewise.session import stage_table
 from outagewise.sources.tables import OutageSources
 
 CELL_SCHEMA = (
     "batch_id string, sheet string, sheet_index int, row_no long, col_no int, "
-    "text string, number double, error string"
+    "text string, number double, code string, error string"
 )
 _ARROW_SCHEMA = pa.schema(
     [
@@ -39,9 +41,12 @@ _ARROW_SCHEMA = pa.schema(
         ("col_no", pa.int32()),
         ("text", pa.string()),
         ("number", pa.float64()),
+        ("code", pa.string()),
         ("error", pa.string()),
     ]
 )
+# Cells that leave a task at once.
+BATCH_CELLS = 50_000
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -97,8 +102,8 @@ def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 
 def _cells(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple]:
-    """Cells with a value.  Rows and cells without a reference follow the one
-    before them; error cells count as blank; ISO dates stay text."""
+    """All stored cells.  Rows and cells without a reference follow the one before
+    them; ISO dates stay text."""
     row_no = col_no = 0
     for event, el in iterparse(zf.open(part), events=("start", "end")):
         if event == "start":
@@ -112,11 +117,13 @@ def _cells(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple
         ref, kind = el.get("r"), el.get("t", "n")
         col_no = _column_number(ref) if ref else col_no + 1
         raw = el.findtext(_NS + "v")
-        text, number = None, None
+        text, number, code = None, None, None
         if kind == "inlineStr":
             text = _plain_text(el)
-        elif raw is None or kind == "e":
-            continue
+        elif raw is None:
+            pass
+        elif kind == "e":
+            code = raw
         elif kind == "s":
             if int(raw) < 0:
                 raise ValueError(f"cell {ref} points to shared text {raw}")
@@ -127,29 +134,44 @@ def _cells(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple
             text = "TRUE" if raw == "1" else "FALSE"
         elif raw:
             number = float(raw)
-        if text is not None or number is not None:
-            yield row_no, col_no, text, number
+        yield row_no, col_no, text, number, code
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, BATCH_CELLS):
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*some), _ARROW_SCHEMA)]
+        yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+
+
+def _decoded(batch_id: str, content: bytes, only: Sequence[str] | None) -> Iterator[tuple]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        if damaged := zf.testzip():
+            raise zipfile.BadZipFile(f"part {damaged} is damaged")
+        strings = _shared_strings(zf)
+        for index, (name, part) in enumerate(_sheets(zf)):
+            if only is not None and name not in only:
+                continue
+            yield batch_id, name, index, 0, 0, None, None, None, None
+            stored = name in REPORT_SHEETS
+            for row_no, col_no, text, number, code in _cells(zf, part, strings):
+                if stored or text is not None or number is not None:
+                    yield batch_id, name, index, row_no, col_no, text, number, code, None
 
 
-def decode_workbook(batch_id: str, content: bytes) -> Iterator[tuple]:
+def decode_workbook(
+    batch_id: str, content: bytes, only: Sequence[str] | None = None
+) -> list[pa.RecordBatch]:
     """Cells of one workbook file, or one error row if it cannot be read.
 
-    Whatever is wrong with a file, only that file is left out.
+    Whatever is wrong with a file, only that file is left out; so its cells are
+    held back until all are read, packed in batches of ``BATCH_CELLS``.  Blank and
+    error cells are kept for report sheets alone.  ``only`` names the sheets wanted.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            if damaged := zf.testzip():
-                raise zipfile.BadZipFile(f"part {damaged} is damaged")
-            strings = _shared_strings(zf)
-            decoded = []
-            for index, (name, part) in enumerate(_sheets(zf)):
-                decoded.append((batch_id, name, index, 0, 0, None, None, None))
-                for row_no, col_no, text, number in _cells(zf, part, strings):
-                    decoded.append((batch_id, name, index, row_no, col_no, text, number, None))
+        return list(_batches(_decoded(batch_id, content, only)))
     except Exception as exc:
-        yield (batch_id, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
-        return
-    yield from decoded
+        failed = (batch_id, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
+        return list(_batches(iter([failed])))
 
 
 def _plain(path: str) -> str:
@@ -159,7 +181,7 @@ def _plain(path: str) -> str:
     return path.rstrip("/")
 
 
-def _decode_batches(root: str | None):
+def _decode_batches(root: str | None, only: Sequence[str] | None = None):
     prefix = _plain(root or "")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +191,7 @@ def _decode_batches(root: str | None):
             for path, content in zip(paths, contents):
                 local = _plain(path)
                 batch_id = path if root is None else local[len(prefix):] if local.startswith(prefix + "/") else local
-                rows = list(decode_workbook(batch_id, content))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(col, type=f.type) for col, f in zip(zip(*rows), _ARROW_SCHEMA)],
-                        schema=_ARROW_SCHEMA,
-                    )
+                yield from decode_workbook(batch_id, content, only)
 
     return decode
 
@@ -191,22 +208,23 @@ def workbook_cells(spark: SparkSession, root: str, file_glob: str = "*.xlsx") ->
     return files.mapInArrow(_decode_batches(root), CELL_SCHEMA)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Long cells of workbook files given as rows (path, content).
+def decode_files(files: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Long cells of workbook files given as rows (path, content), of the sheets in ``only`` or all.
 
     Staged, so that several readers of the cells decode each file once.
     """
-    cells = files.select("path", "content").mapInArrow(_decode_batches(None), CELL_SCHEMA)
+    cells = files.select("path", "content").mapInArrow(_decode_batches(None, only), CELL_SCHEMA)
     return stage_table(cells, "workbook-cells")
 
 
-def workbook_sources(files: DataFrame, zone_map: DataFrame) -> OutageSources:
+def workbook_sources(files: DataFrame, zone_map: DataFrame, cells: DataFrame | None = None) -> OutageSources:
     """Everything a report build needs, from raw .xlsx files (path, content).
 
     Files that cannot be read stay in the listing without sheets, so the build
-    reports each of them and goes on with the others.
+    reports each of them and goes on with the others.  ``cells`` are those of
+    ``decode_files``, if at hand.
     """
-    cells = decode_files(files)
+    cells = decode_files(files) if cells is None else cells
     unknown = F.lit(None).cast("timestamp")
     return OutageSources(
         listing=files.select(
@@ -263,7 +281,8 @@ def decoded_rows(cells: DataFrame, techs: tuple[str, ...] = SOURCE_TECHS) -> Dat
     when numeric and ``ageing_text`` when text.
     """
     tech_like = F.upper(strip_ws("sheet")).isin(list(techs))
-    body = cells.where(F.col("error").isNull() & tech_like & (F.col("col_no") > 0))
+    filled = F.col("text").isNotNull() | F.col("number").isNotNull()
+    body = cells.where(F.col("error").isNull() & tech_like & (F.col("col_no") > 0) & filled)
     names = body.where(F.col("row_no") == 1).select(
         "batch_id", "sheet", "col_no", strip_ws("text").alias("header")
     )
@@ -301,6 +320,17 @@ def decoded_rows(cells: DataFrame, techs: tuple[str, ...] = SOURCE_TECHS) -> Dat
     )
 
 
+def report_cells(cells: DataFrame) -> DataFrame:
+    """Stored cells of finished report sheets, in the form of ``report_grid``.
+
+    Numbers are decimal text and error cells their code; blank cells and formulas
+    without a stored value are null.
+    """
+    value = F.coalesce(F.col("text"), _id_text(F.col("number")), F.col("code"))
+    stored = cells.where(F.col("error").isNull() & F.col("sheet").isin(list(REPORT_SHEETS)) & (F.col("col_no") > 0))
+    return stored.select("batch_id", "sheet", "row_no", "col_no", value.alias("value"))
+
+
 def unreadable_files(cells: DataFrame) -> DataFrame:
     """Files the decoder could not open, with the reason."""
     return cells.where(F.col("error").isNotNull()).select("batch_id", "error")

@@ -74,8 +74,8 @@ def _decoded(tmp_path, body: str, damage: bool = False) -> list[tuple]:
     if damage:
         at = content.index(b"xl/sharedStrings.xml") + 40
         content = content[:at] + b"damaged part" + content[at + 12 :]
-    rows = list(decode_workbook("book", content))
-    return [rows[0][7].split(":")[0]] if rows[0][7] else [r[3:7] for r in rows if r[3]]
+    rows = [tuple(r.values()) for batch in decode_workbook("book", content) for r in batch.to_pylist()]
+    return [rows[0][8].split(":")[0]] if rows[0][8] else [r[3:7] for r in rows if r[3]]
 
 
 def test_unusual_cells_are_read(tmp_path):
@@ -99,7 +99,7 @@ def test_any_damage_gives_one_error_row(tmp_path):
     assert _decoded(tmp_path, good.replace("<v>0", "<v>-1")) == ["ValueError"]
     assert _decoded(tmp_path, good + "<row>") == ["ParseError"]
     assert len(_decoded(tmp_path, good, damage=True)) == 1
-    assert next(decode_workbook("empty", b""))[7].startswith("BadZipFile")
+    assert decode_workbook("empty", b"")[0].column("error")[0].as_py().startswith("BadZipFile")
 
 
 def test_reports_straight_from_workbook_files(spark, tmp_path):
