@@ -36,11 +36,11 @@ from outagewise.session import stage_table
 # A shingle is frequent if at least one of so many documents has it.
 FREQUENT = 1000
 # Documents that share a prefix shingle are paired if they are so many at most.
-FEW = 8
+FEW = 32
 # What a row costs, in shingles compared.
 ROW_COST = 30
 # How often documents that share too little are sorted out before any are compared.
-SIFTED = 3
+SIFTED = 2
 # Documents whose shingles a task counts at once.
 COUNTED = 4000
 
@@ -161,7 +161,7 @@ def _sharing_prefixes(placed: DataFrame, percent: int) -> DataFrame:
     demanded = F.least("matches", F.floor(F.sqrt(F.floor(smallest / 2))), F.ceil(smallest * percent / 100))
     for _ in range(SIFTED):
         counts = placed.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
-        shared = checkpointed(placed.join(counts, "block"))
+        shared = stage_table(placed.join(counts, "block"), "shared-prefixes")
         enough = shared.groupBy("doc", "size", "matches").count().where(F.col("count") >= demanded)
         placed = shared.drop("n").join(enough.select("doc"), "doc", "left_semi")
     return shared
