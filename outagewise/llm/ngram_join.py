@@ -227,12 +227,9 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     ids = degrees.select("doc").union(pairs.select("a")).union(pairs.select("b")).distinct()
     wanted = checkpointed(ids.select(F.col("doc").alias("doc_id")))
-    sets = stage_table(
-        map_texts(texts.join(wanted, "doc_id", "left_semi"), "shingles array<long>", _sets(width), ["doc_id"])
-        .groupBy("doc_id")
-        .agg(F.first("shingles").alias("shingles")),
-        "shingle-sets",
-    )
+    # Texts that meet the ids lie by id already, so repeated rows go without another move.
+    once = texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+    sets = stage_table(map_texts(once, "shingles array<long>", _sets(width), ["doc_id"]), "shingle-sets")
     prefixes = classes.join(wanted.toDF("doc"), "doc", "left_semi").select("doc", "n_first", "matches", "prefix")
     members = blocks.join(degrees, "doc").select("block", "doc", "degree")
     components = link_blocks(members, sets, percent, lambda found: _sharing_enough(found, prefixes), pairs)
