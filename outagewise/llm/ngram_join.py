@@ -41,6 +41,8 @@ FEW = 32
 ROW_COST = 30
 # How often documents that share too little are sorted out before any are compared.
 SIFTED = 2
+# Ids that are sent to all tasks at most, 16 MB of them.
+SENT_IDS = 2_000_000
 # Documents whose shingles a task counts at once.
 COUNTED = 4000
 
@@ -227,8 +229,9 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     ids = degrees.select("doc").union(pairs.select("a")).union(pairs.select("b")).distinct()
     wanted = checkpointed(ids.select(F.col("doc").alias("doc_id")))
-    # Texts that meet the ids lie by id already, so repeated rows go without another move.
-    once = texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+    # Up to a fixed number, the ids go to the texts; beyond it, both move.
+    chosen = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
+    once = texts.join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
     sets = stage_table(map_texts(once, "shingles array<long>", _sets(width), ["doc_id"]), "shingle-sets")
     prefixes = classes.join(wanted.toDF("doc"), "doc", "left_semi").select("doc", "n_first", "matches", "prefix")
     members = blocks.join(degrees, "doc").select("block", "doc", "degree")
