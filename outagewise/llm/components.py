@@ -19,14 +19,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie the larger neighbours of every node to the smallest one."""
+    """Tie the larger neighbours of every node to the smallest one.
+
+    Links may repeat, but there are never more of them than before.
+    """
     both = edges.union(edges.select("low", "high")).toDF("node", "other")
     least = both.groupBy("node").agg(F.min("other").alias("least"))
     return (
         both.join(least, "node")
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("high"), F.least("least", "node").alias("low"))
-        .distinct()
     )
 
 

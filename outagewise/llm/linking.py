@@ -41,15 +41,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows (block, doc, ...) of blocks whose members aren't all linked.
+def _mixed(blocks: DataFrame) -> DataFrame:
+    """The rows (block, doc, component, ...) of blocks whose members aren't all linked.
 
     Of blocks with the same members, only one is kept.
     """
-    columns = blocks.columns
-    known = blocks.join(components.toDF("doc", "component"), "doc", "left").select(*columns, component_or("doc"))
     apart = (
-        known.groupBy("block")
+        blocks.groupBy("block")
         .agg(
             (F.min("component") != F.max("component")).alias("apart"),
             F.bit_xor(F.xxhash64("doc")).alias("members"),
@@ -59,7 +57,7 @@ def _mixed(blocks: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy("members", "size")
         .agg(F.min("block").alias("block"))
     )
-    return known.join(apart.select("block"), "block").select(*columns, "component")
+    return blocks.join(apart.select("block"), "block")
 
 
 def _pairs(blocks: DataFrame, centres: DataFrame) -> DataFrame:
@@ -82,6 +80,7 @@ def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
             "block",
             "doc",
             "component",
+            "degree",
             F.size("own_set").alias("size"),
             F.size("centre_set").alias("centre_size"),
             F.array_except("own_set", "centre_set").alias("added"),
@@ -91,9 +90,9 @@ def _deviations(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def with_partners(blocks: DataFrame, percent: int) -> DataFrame:
-    """The (block, doc) of members that can have a partner in their block.
+    """The members that can have a partner in their block, without size and place.
 
-    ``blocks`` holds (block, doc, size, place): members share one shingle, which
+    ``blocks`` holds (block, doc, size, place, ...): members share one shingle, which
     has this place in the order of their own sets.  For two that share none before
     it, only what comes from there on is left to share.  If that is little, only
     smaller sets can be alike; members leave if the block has none small enough.
@@ -101,11 +100,11 @@ def with_partners(blocks: DataFrame, percent: int) -> DataFrame:
     left = F.col("size") - F.col("place")
     reach = blocks.withColumn("largest", F.floor(left * (100 + percent) / percent - F.col("size")))
     least = blocks.groupBy("block").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return reach.join(least, "block").where("largest >= least").select("block", "doc")
+    return reach.join(least, "block").where("largest >= least").select(blocks.drop("size", "place").columns)
 
 
 def _split(deviations: DataFrame, percent: int) -> DataFrame:
-    """Smaller blocks (block, doc) by the rarest shingles that the centre lacks.
+    """Smaller blocks (block, doc, component, degree) by the rarest shingles that the centre lacks.
 
     A text can lack at most size - ``percent`` % of size shingles of a like one.
     With all sets in one order, what the centre lacks first and of that the
@@ -114,23 +113,24 @@ def _split(deviations: DataFrame, percent: int) -> DataFrame:
     it lacks.  A shingle that only one member has takes a place in this order
     but makes no block, so text of their own keeps members apart at once.
     """
-    added = deviations.select(
-        "block", "doc", "size", F.size("added").alias("n_added"), F.explode("added").alias("shingle")
+    member = ("component", "degree", "size", "n_added")
+    added = deviations.withColumn("n_added", F.size("added")).select(
+        "block", "doc", *member, F.explode("added").alias("shingle")
     )
     counts = added.groupBy("block", "shingle").agg(F.count("*").alias("n")).where("n > 1")
     shared = (
         added.join(counts, ["block", "shingle"])
         .groupBy("block", "doc")
         .agg(
-            F.first("size").alias("size"),
-            F.first("n_added").alias("n_added"),
+            *[F.first(c).alias(c) for c in member],
             F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"),
         )
-        .select("block", "doc", "size", (F.col("n_added") - F.size("shared")).alias("own"), F.posexplode("shared"))
+        .select("*", (F.col("n_added") - F.size("shared")).alias("own"), F.posexplode("shared"))
         .withColumn("place", F.col("own") + F.col("pos"))
         .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100))
     )
-    blocks = shared.select(F.xxhash64("block", "col.shingle").alias("block"), "doc", "size", "place")
+    block = F.xxhash64("block", "col.shingle").alias("block")
+    blocks = shared.select(block, "doc", "component", "degree", "size", "place")
     return with_partners(blocks, percent)
 
 
@@ -171,10 +171,10 @@ def link_blocks(
     The pairs in ``more`` are compared too.
     As its centre leaves a block when it is split, the rounds come to an end.
     """
-    degrees = blocks.select("doc", "degree").distinct()
     blocks = blocks.withColumn("component", F.col("doc"))
-    components = degrees.where("false").select(F.col("doc").alias("node"), F.col("doc").alias("component"))
-    partners = more if more is not None else degrees.where("false").select(F.col("doc").alias("a"), F.col("doc").alias("b"))
+    nothing = blocks.where("false").select("doc", "component")
+    components = nothing.toDF("node", "component")
+    partners = more if more is not None else nothing.toDF("a", "b")
     smallest = 1
     while True:
         best = F.max_by(F.struct("doc", "component"), F.struct("degree", -F.col("doc")))
@@ -192,17 +192,16 @@ def link_blocks(
         )
         pairs = stars.where("apart").select("centre", "doc").union(_pairs(blocks, centres)).union(partners)
         pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = checkpointed(pairs.distinct())
-        if not pairs.isEmpty():
-            found = checkpointed(_links(likely(pairs), sets, percent))
-            if not found.isEmpty():
-                components = connected_components(components.union(found))
+        found = checkpointed(_links(likely(pairs.distinct()), sets, percent))
+        if not found.isEmpty():
+            components = connected_components(components.union(found))
         if stars.isEmpty():
             return components
 
-        groups = _mixed(stars.drop("apart").withColumnRenamed("centre", "block"), components)
-        deviations = stage_table(_deviations(groups.drop("degree"), sets), "deviations")
+        groups = stars.join(components.toDF("doc", "component"), "doc", "left").select(
+            F.col("centre").alias("block"), "doc", "degree", component_or("doc")
+        )
+        deviations = stage_table(_deviations(_mixed(groups), sets), "deviations")
         partners = _smaller_partners(deviations, percent)
-        apart = _split(deviations, percent).join(degrees, "doc")
-        blocks = checkpointed(_mixed(apart.select("block", "doc", "degree"), components))
+        blocks = checkpointed(_mixed(_split(deviations, percent)))
         smallest = max(SMALL_BLOCK, GROWTH * smallest)
