@@ -291,19 +291,27 @@ def report_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 # Published reports and summaries --------------------------------------------
 
 
+def _publish_reports(run: ReportRun) -> DataFrame:
+    """Publish reports, summaries and diagnostics, and read the reports back."""
+    spark = run.sources.listing.sparkSession
+    output = scratch_path(spark, "reports")
+    job.publish(run, output)
+    return job.published_reports(spark, output, run.combine)
+
+
 def outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The four finished reports of every good workbook, 2G+4G merged."""
-    return _published(spark, folder).reports
+    """Publish the four finished reports of every good workbook, 2G+4G merged."""
+    return _publish_reports(_run(spark, folder))
 
 
 def outage_ageing_reports_separate(spark: SparkSession, folder: str) -> DataFrame:
-    """The four finished reports without the 2G+4G merge."""
-    return _published(spark, folder, combine=False).reports
+    """Publish the four finished reports without the 2G+4G merge."""
+    return _publish_reports(_run(spark, folder, combine=False))
 
 
 def outage_ageing_reports_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The four reports only for workbooks holding all three technology sheets."""
-    return _published(spark, folder, strict=True).reports
+    """Publish the four reports only for workbooks holding all three technology sheets."""
+    return _publish_reports(_run(spark, folder, strict=True))
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,7 +523,7 @@ def updated_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reports_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The four finished reports, 2G+4G merged, straight from raw .xlsx files."""
+    """Publish the four finished reports, 2G+4G merged, straight from raw .xlsx files."""
     files = spark.read.parquet(f"{folder}/workbook_contents.parquet")
     sources = xlsx.workbook_sources(files, read_table(spark, folder, "zone_regions"))
-    return ReportRun(sources).materialize().reports
+    return _publish_reports(ReportRun(sources))

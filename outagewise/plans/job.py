@@ -1,8 +1,8 @@
 """The batch job: build reports for selected workbooks and publish them.
 
 ``publish`` writes the reports, report summaries, run summaries and
-diagnostics of a :class:`ReportRun` under one output folder, one table per
-subfolder, each partitioned by workbook.  ``refresh`` selects the workbooks
+diagnostics of a :class:`ReportRun` in one step, each partitioned by workbook.
+Reports with and without the 2G+4G merge have folders of their own.  ``refresh`` selects the workbooks
 that need work from the build manifest, records each build's start, builds
 and publishes only those, then records the finish.  A run that stops midway
 leaves ``started`` rows, so the next run picks exactly the unfinished
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outagewise.operators.refresh import incremental_report_refresh
 from outagewise.plans.reports import ReportRun
-from outagewise.sources.sink import read_published, with_tombstones, write_partitions
+from outagewise.sources.sink import read_published, write_version
 from outagewise.sources.tables import SCHEMAS, OutageSources
 
 
@@ -25,7 +25,7 @@ def mode_name(combine: bool) -> str:
 
 
 def publish(run: ReportRun, output: str, batches: DataFrame | None = None) -> None:
-    """Write all outputs of ``run``, replacing the partitions of ``batches``.
+    """Write all outputs of ``run``, replacing those of the workbooks ``batches``.
 
     ``batches`` defaults to every listed workbook of the run's sources.
     """
@@ -38,8 +38,7 @@ def publish(run: ReportRun, output: str, batches: DataFrame | None = None) -> No
         "run_summary": run.run_summary,
         "run_diagnostics": run.diagnostics,
     }
-    for table, df in outputs.items():
-        write_partitions(with_tombstones(df, batches), f"{output}/{table}")
+    write_version(outputs, batches, f"{output}/{mode_name(run.combine)}")
 
 
 def read_manifest(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
@@ -105,5 +104,5 @@ def refresh(
     return selected
 
 
-def published_reports(spark: SparkSession, output: str) -> DataFrame:
-    return read_published(spark, f"{output}/reports", "reports")
+def published_reports(spark: SparkSession, output: str, combine: bool = True) -> DataFrame:
+    return read_published(spark, f"{output}/{mode_name(combine)}", "reports")

@@ -1,54 +1,94 @@
-"""The published report tables: Parquet partitioned by workbook.
-
-A write replaces exactly the partitions of the workbooks it carries
-(dynamic partition overwrite), so a rerun of some workbooks leaves the others
-untouched.  Every rebuilt workbook also gets one *tombstone* row (only
-``batch_id`` set) so its partition is replaced even when it now has nothing
-to publish; readers drop tombstones.  Partition replacement happens at job
-commit, so a failed write leaves a workbook's old rows in place.
+"""Published tables that a stopped write can't damage.
+
+Every write puts its rows in folders of its own, ``table/version=v/batch_id=b``.
+An index then says which version holds the rows of each workbook, and one record
+in ``commits`` names the newest index.  Readers follow the newest record: they see
+all tables of a write or nothing of it, and workbooks that it didn't carry keep
+their rows.  A write that stops before its record is made leaves only folders that
+nobody reads.
+
+Replaced versions stay on disk, so a reader that has started can finish.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 PARTITION_COLUMN = "batch_id"
-TABLES = ("reports", "report_summary", "run_summary", "run_diagnostics")
-# The column that is never null in a real row of each published table.
-MARKER_COLUMNS = {
-    "reports": "row_kind",
-    "report_summary": "report",
-    "run_summary": "total_source_rows",
-    "run_diagnostics": "code",
-    "outage_rows": "tech",
-}
-
-
-def with_tombstones(df: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add one all-null row per workbook in ``batches`` (a ``batch_id`` column)."""
-    stones = batches.select(PARTITION_COLUMN).distinct().select(
-        *[
-            F.col(PARTITION_COLUMN) if c == PARTITION_COLUMN else F.lit(None).cast(t).alias(c)
-            for c, t in df.dtypes
-        ]
-    )
-    return df.unionByName(stones)
-
-
-def write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the ``batch_id`` partitions present in ``df`` under ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A published table without tombstones, columns in their written order."""
-    df = spark.read.parquet(path)
-    marker = MARKER_COLUMNS[table]
-    cols = [c for c in df.columns if c != PARTITION_COLUMN]
-    return df.where(F.col(marker).isNotNull()).select(PARTITION_COLUMN, *cols)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, which may be any that Spark can write to."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _records(spark: SparkSession, output: str) -> dict[int, int]:
+    """The number of every commit record, with its length."""
+    folder, files = _hadoop_path(spark, f"{output}/commits")
+    if not files.exists(folder):
+        return {}
+    return {int(f.getPath().getName()): f.getLen() for f in files.listStatus(folder)}
+
+
+def _newest(spark: SparkSession, output: str, records: dict[int, int]) -> dict | None:
+    """The newest complete record; an empty one is of a writer that stopped there."""
+    complete = [number for number, length in records.items() if length]
+    if not complete:
+        return None
+    return json.loads(spark.read.text(f"{output}/commits/{max(complete)}", wholetext=True).first()[0])
+
+
+def _commit(spark: SparkSession, output: str, number: int, record: dict) -> None:
+    """Make record ``number``, which fails if another writer has made it meanwhile."""
+    path, files = _hadoop_path(spark, f"{output}/commits/{number}")
+    stream = files.create(path, False)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+
+
+def write_version(tables: dict[str, DataFrame], batches: DataFrame, output: str) -> None:
+    """Replace the rows of the workbooks ``batches`` in all ``tables`` at once.
+
+    A workbook without rows in a table then has none there.  All writes to one
+    ``output`` must carry the same tables.
+    """
+    spark = batches.sparkSession
+    records = _records(spark, output)
+    previous = _newest(spark, output, records)
+    if previous and set(previous["tables"]) != set(tables):
+        raise ValueError(f"{output} holds the tables {sorted(previous['tables'])}, not {sorted(tables)}")
+    version = uuid.uuid4().hex
+    for name, df in tables.items():
+        rows = df.hint("rebalance", PARTITION_COLUMN)
+        rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{output}/{name}/version={version}")
+    rebuilt = batches.select(PARTITION_COLUMN).distinct()
+    index = rebuilt.withColumn("version", F.lit(version))
+    if previous:
+        earlier = spark.read.parquet(f"{output}/index/{previous['version']}")
+        index = index.unionByName(earlier.join(rebuilt, PARTITION_COLUMN, "left_anti"))
+    index.write.parquet(f"{output}/index/{version}")
+    schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
+    _commit(spark, output, max(records, default=0) + 1, {"version": version, "tables": schemas})
+
+
+def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The rows of every workbook's latest complete write.
+
+    A filter on ``batch_id`` reads only the folders of these workbooks.
+    """
+    newest = _newest(spark, output, _records(spark, output))
+    if newest is None:
+        raise FileNotFoundError(f"nothing has been published in {output}")
+    schema = StructType.fromJson(newest["tables"][table])
+    stored = StructType([*schema.fields]).add("version", StringType())
+    rows = spark.read.schema(stored).parquet(f"{output}/{table}")
+    index = spark.read.parquet(f"{output}/index/{newest['version']}")
+    return rows.join(index, ["version", PARTITION_COLUMN], "left_semi").select(*schema.names)

@@ -3,12 +3,12 @@
 New listing rows (one per uploaded or re-uploaded workbook) arrive as a
 Structured Streaming file source.  Each micro-batch is handled by
 ``foreachBatch``: the latest version of every path in it is built from the
-sheet and row tables as they are by then, and published with per-workbook
-partition replacement.
+sheet and row tables as they are by then, and published in place of its
+earlier rows.
 
 * Progress lives in the stream checkpoint, so a restart resumes after the
-  last committed micro-batch; a replayed micro-batch rewrites the same
-  partitions, so nothing is counted twice.
+  last committed micro-batch; a replayed micro-batch replaces the same
+  workbooks, so nothing is counted twice.
 * A path arriving again with a new size or time replaces all rows of that
   workbook.  A version older than one already processed is skipped.
 * Every workbook is self-contained, so a file arriving long after its
@@ -23,12 +23,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagewise.plans.job import publish
+from outagewise.plans.job import mode_name, publish
 from outagewise.plans.reports import ReportRun
-from outagewise.sources.sink import read_published, with_tombstones, write_partitions
+from outagewise.sources.sink import read_published, write_version
 from outagewise.sources.tables import SCHEMAS, OutageSources
 
 PROCESSED_LOG = "_processed"
+INGESTED = "ingested"
 LISTING_COLUMNS = tuple(SCHEMAS["workbook_files"].fieldNames())
 
 
@@ -104,10 +105,8 @@ class LandingProcessor:
         )
         run = ReportRun(sources, combine=self.combine)
         if self.ingest_only:
-            write_partitions(with_tombstones(run.ingested, batches), f"{self.output}/outage_rows")
-            write_partitions(
-                with_tombstones(run.diagnostics, batches), f"{self.output}/run_diagnostics"
-            )
+            tables = {"outage_rows": run.ingested, "run_diagnostics": run.diagnostics}
+            write_version(tables, batches, f"{self.output}/{INGESTED}")
         else:
             publish(run, self.output, batches)
         versions.select(*LISTING_COLUMNS).write.mode("append").parquet(
@@ -134,5 +133,7 @@ def run_landing_stream(
     return query
 
 
-def published_table(spark: SparkSession, output: str, table: str) -> DataFrame:
-    return read_published(spark, f"{output}/{table}", table)
+def published_table(spark: SparkSession, output: str, table: str, combine: bool = True) -> DataFrame:
+    """A table that a landing stream keeps current."""
+    folder = INGESTED if table == "outage_rows" else mode_name(combine)
+    return read_published(spark, f"{output}/{folder}", table)

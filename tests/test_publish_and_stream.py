@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from outagewise.plans import job
 from outagewise.plans.reports import ReportRun
+from outagewise.sources.sink import read_published, write_version
 from outagewise.sources.tables import SCHEMAS, load_sources
 from outagewise.streaming import LandingProcessor, listing_stream, run_landing_stream
 from outagewise.streaming.landing import published_table
@@ -38,6 +43,44 @@ def test_rerun_replaces_only_rebuilt_workbooks(spark):
     assert _rows(published) == _rows(expected)
 
 
+def _write(spark, out, counts, names=None):
+    rows = spark.createDataFrame(list(counts.items()), "batch_id string, n int")
+    names = rows.select("batch_id") if names is None else spark.createDataFrame([(n,) for n in names], "batch_id string")
+    checked = rows.withColumn("n", F.when(F.col("n") < 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("n")))
+    write_version({"first": rows, "second": checked}, names, out)
+
+
+def _read(spark, out):
+    first, second = (dict(read_published(spark, out, t).collect()) for t in ("first", "second"))
+    assert first == second
+    return first
+
+
+def test_a_stopped_write_leaves_all_old_rows(spark):
+    out = tempfile.mkdtemp(prefix="versions-")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, out, "first")
+    _write(spark, out, {"007": 1, "wb/a b=c%.xlsx": 2})
+    with pytest.raises(Exception, match="stopped"):
+        _write(spark, out, {"007": 5, "new": -1})
+    assert _read(spark, out) == {"007": 1, "wb/a b=c%.xlsx": 2}
+    # A writer that stopped while it made its record.
+    Path(out, "commits", "2").touch()
+    assert _read(spark, out) == {"007": 1, "wb/a b=c%.xlsx": 2}
+    _write(spark, out, {"new": 3}, ["new", "007"])
+    assert _read(spark, out) == {"new": 3, "wb/a b=c%.xlsx": 2}
+
+
+def test_of_two_writers_at_once_the_second_fails(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="versions-")
+    _write(spark, out, {"a": 1})
+    with monkeypatch.context() as patch:
+        patch.setattr("outagewise.sources.sink._records", lambda *_: {})
+        with pytest.raises(Exception, match="exists"):
+            _write(spark, out, {"a": 2})
+    assert _read(spark, out) == {"a": 1}
+
+
 def test_refresh_resumes_unfinished_builds(spark):
     out = tempfile.mkdtemp(prefix="refresh-")
     src = make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})
