@@ -7,21 +7,28 @@ A snapshot's periods of one site all end when it was taken and thus are one
 period, which is found before anything is gathered by site.  The periods of a site
 are then joined within months and only the results across months, so that the
 placeholder id, which most snapshots report, is spread over many tasks.
+
+Downtime per month counts the time that at least one period of a site covers.
+Periods are cut at the ends of months first, and those that end together become
+one, so a site has at most one more of them in a month than there were snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outagewise.functions.cleaning import normalize_type, null_token_to_null
+from outagewise.functions.cleaning import clean_zone, normalize_type, null_token_to_null
 from outagewise.operators.ingest import loaded_sheets
+from outagewise.operators.tagging import filter_mapped_zones, region_map
 
 SITE = ("nss_id", "tech")
+DAY = 86_400_000_000
+HOUR = 3_600_000_000
 
 
-def site_periods(rows: DataFrame, status: DataFrame, listing: DataFrame) -> DataFrame:
-    """One period per site, technology and workbook: ``started_at`` to ``last_seen_at``.
+def reported_outages(rows: DataFrame, status: DataFrame, listing: DataFrame) -> DataFrame:
+    """The outage that each row reports, from ``started_at`` to ``last_seen_at``, with its zone.
 
     Takes Site rows with an id of the sheets that load.  Rows without a start, with
     one after the snapshot, or of unlisted workbooks are left out.
@@ -32,13 +39,17 @@ def site_periods(rows: DataFrame, status: DataFrame, listing: DataFrame) -> Data
         "batch_id",
         F.col("sheet").alias("tech"),
         null_token_to_null("nss_id").alias("nss_id"),
+        clean_zone(null_token_to_null("zone")).alias("zone"),
         normalize_type(null_token_to_null("site_sector")).alias("asset_type"),
         F.col("down_since").alias("started_at"),
     ).where("nss_id is not null and asset_type = 'SITE' and started_at is not null")
+    return sites.join(sheets, ["batch_id", "tech"]).where("started_at <= last_seen_at")
+
+
+def site_periods(outages: DataFrame) -> DataFrame:
+    """One period per site, technology and workbook: ``started_at`` to ``last_seen_at``."""
     return (
-        sites.join(sheets, ["batch_id", "tech"])
-        .where("started_at <= last_seen_at")
-        .groupBy(*SITE, "batch_id", "last_seen_at")
+        outages.groupBy(*SITE, "batch_id", "last_seen_at")
         .agg(F.min("started_at").alias("started_at"))
         .select(*SITE, "started_at", "last_seen_at", F.lit(1).cast("long").alias("workbooks"))
     )
@@ -69,4 +80,37 @@ def site_downtime(periods: DataFrame) -> DataFrame:
     monthly = periods.withColumn("month", F.trunc(F.col("started_at").cast("date"), "month"))
     outages = join_periods(join_periods(monthly, "month"))
     micros = F.unix_micros("last_seen_at") - F.unix_micros("started_at")
-    return outages.withColumn("hours", micros / 3_600_000_000)
+    return outages.withColumn("hours", micros / HOUR)
+
+
+def _month(micros: Column) -> Column:
+    """First day of the UTC month, whatever the time zone of the session."""
+    return F.trunc(F.date_from_unix_date(F.floor(micros / DAY).cast("int")), "month")
+
+
+def monthly_downtime(outages: DataFrame, zone_map: DataFrame) -> DataFrame:
+    """Sites affected and hours lost per month, zone and technology.
+
+    A site's hours are those that at least one of its outages in this zone covers;
+    an outage over the end of a month counts in each month with its part there.
+    Zones without a region are left out.
+    """
+    periods = (
+        outages.groupBy("zone", *SITE, F.unix_micros("last_seen_at").alias("until"))
+        .agg(F.min(F.unix_micros("started_at")).alias("since"))
+        .withColumn("month", F.explode(F.sequence(_month(F.col("since")), _month(F.col("until")), F.expr("interval 1 month"))))
+    )
+    first, following = (F.unix_date(day).cast("long") * DAY for day in (F.col("month"), F.add_months("month", 1)))
+    site = ["month", "zone", *SITE]
+    parts = periods.groupBy(*site, F.least("until", following).alias("until")).agg(
+        F.min(F.greatest("since", first)).alias("since")
+    )
+    # Of each part, what no later one covers: those end later, so only their starts matter.
+    later = Window.partitionBy(*site).orderBy(F.desc("until")).rowsBetween(Window.unboundedPreceding, -1)
+    alone = F.least("until", F.min("since").over(later)) - F.col("since")
+    hours = parts.withColumn("micros", F.greatest(alone, F.lit(0))).groupBy(*site).agg(F.sum("micros").alias("micros"))
+    return (
+        filter_mapped_zones(hours.where("micros > 0").join(region_map(zone_map), "zone"))
+        .groupBy("month", "region", "zone", "tech")
+        .agg(F.count("*").alias("sites"), (F.sum("micros") / HOUR).alias("hours"))
+    )

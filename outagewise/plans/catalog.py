@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagewise.config import REPORT_SHEETS, REPORTS, VALUE_COLUMNS
-from outagewise.operators import archive, crosstab, downtime, ingest, merge, refresh, tagging
+from outagewise.operators import archive, corrections, crosstab, downtime, ingest, merge, refresh, snapshots, tagging
 from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
@@ -348,13 +348,40 @@ def approx_site_counts(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimates of the Site report's distinct-id cells."""
     return plan.approx_site_counts(_run(spark, folder))
 
+# Across workbooks -----------------------------------------------------------
+
+
+def _reported_outages(run: ReportRun) -> DataFrame:
+    return downtime.reported_outages(run.sources.rows, run.status, run.sources.listing)
 
 
 def site_downtime(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous outages of each site and technology, joined over all snapshots."""
+    return downtime.site_downtime(downtime.site_periods(_reported_outages(_run(spark, folder))))
+
+
+def monthly_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites affected and hours lost per month, zone and technology."""
+    run = _run(spark, folder)
+    return downtime.monthly_downtime(_reported_outages(run), run.sources.zone_map)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites newly down, restored or in another age bucket since the snapshot before."""
     run = _run(spark, folder)
-    src = run.sources
-    return downtime.site_downtime(downtime.site_periods(src.rows, run.status, src.listing))
+    return snapshots.snapshot_changes(run.tagged, run.status, run.sources.listing)
+
+
+def site_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The site id of every loaded row, found by site name where the row has none."""
+    run = _run(spark, folder)
+    return corrections.repair_site_ids(run.sources.rows, run.status)
+
+
+def upload_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet names, headers and ageing cells that senders should correct."""
+    src = load_sources(spark, folder)
+    return corrections.upload_corrections(src.listing, src.sheets, src.rows)
 
 
 # Archived reports -----------------------------------------------------------

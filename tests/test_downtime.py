@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from outagewise.operators.downtime import site_downtime, site_periods
+from outagewise.operators.downtime import monthly_downtime, reported_outages, site_downtime, site_periods
 from outagewise.plans.reports import ReportRun
 from outagewise.sources.tables import SCHEMAS
-from tests.builders import make_sources
+from tests.builders import TEST_ZONES, make_sources
 
 START = dt.datetime(2026, 9, 20)
 
@@ -25,6 +25,40 @@ def plain(reports):
     return [(a, b, len(books), (b - a) / dt.timedelta(hours=1)) for a, b, books in outages]
 
 
+def plain_months(reports):
+    """Sites and minutes per month, zone and technology, minute by minute."""
+    minutes = {}
+    for (site, tech, zone), periods in reports.items():
+        for start, end in periods:
+            at = start
+            while at < end:
+                month = at.date().replace(day=1)
+                minutes.setdefault((month, zone, tech), {}).setdefault(site, set()).add(at)
+                at += dt.timedelta(minutes=1)
+    return {key: (len(sites), sum(map(len, sites.values()))) for key, sites in minutes.items()}
+
+
+def test_months_match_counted_minutes(spark):
+    rng = random.Random(3)
+    reports, rows = {}, []
+    for _ in range(150):
+        site, tech, zone = rng.choice("0AB"), rng.choice(["2G", "4G"]), rng.choice(["BREVANDA", "FENWALD", "NOZONE", "ELSEWHERE", None])
+        end = dt.datetime(2026, 10, 1) + dt.timedelta(hours=rng.randrange(-60, 60))
+        start = end - dt.timedelta(minutes=rng.choice([0, 30, 1000, 3000]))
+        rows.append((site, tech, zone, start, end))
+        if zone in ("BREVANDA", "FENWALD"):
+            reports.setdefault((site, tech, zone), []).append((start, end))
+    long_ago = (dt.datetime(2026, 5, 31, 23, 59), dt.datetime(2026, 8, 1))
+    rows.append(("A", "5G", "FENWALD", *long_ago))
+    reports["A", "5G", "FENWALD"] = [long_ago]
+    outages = spark.createDataFrame(rows * 2, "nss_id string, tech string, zone string, started_at timestamp, last_seen_at timestamp")
+    zones = spark.createDataFrame([*TEST_ZONES, ("NOZONE", "R1")], SCHEMAS["zone_regions"])
+    found = monthly_downtime(outages, zones).collect()
+    got = {(r.month, r.zone, r.tech): (r.sites, round(r.hours * 60, 6)) for r in found}
+    assert len(got) == len(found) and got == plain_months(reports)
+    assert {(r.zone, r.region) for r in found} == {("BREVANDA", "R1"), ("FENWALD", "R2")}
+
+
 def test_outages_match_plain_joining(spark):
     rng = random.Random(2)
     workbooks, snapshots, starts, expected = {}, {}, {}, {}
@@ -47,7 +81,7 @@ def test_outages_match_plain_joining(spark):
     listing = spark.createDataFrame(
         [(path, 1, at, at) for path, at in snapshots.items()], SCHEMAS["workbook_files"]
     )
-    found = site_downtime(site_periods(rows, ReportRun(source).status, listing)).collect()
+    found = site_downtime(site_periods(reported_outages(rows, ReportRun(source).status, listing))).collect()
     got = {}
     for r in sorted(found, key=lambda r: r.started_at):
         got.setdefault((r.nss_id, r.tech), []).append((r.started_at, r.last_seen_at, r.workbooks, r.hours))
