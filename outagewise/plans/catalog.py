@@ -71,8 +71,10 @@ def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated, deduplicated outage rows of every loaded sheet."""
-    return _run(spark, folder).ingested
+    """Write the validated, deduplicated outage rows by workbook, with a diagnostic per failed sheet."""
+    output = scratch_path(spark, "ingested")
+    job.publish_ingested(_run(spark, folder), output)
+    return job.ingested_rows(spark, output)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,11 +441,17 @@ def changed_inputs(spark: SparkSession, folder: str, mode: str = "combined") ->
 def incremental_report_refresh(
     spark: SparkSession, folder: str, mode: str = "combined"
 ) -> DataFrame:
-    """Readable workbooks needing a build, with the reason."""
-    src = load_sources(spark, folder)
-    return refresh.incremental_report_refresh(
-        src.listing, src.sheets, read_table(spark, folder, "build_manifest"), mode
+    """Rebuild and publish the workbooks that need it; list them with the reason."""
+    output = scratch_path(spark, "reports")
+    built = job.refresh(
+        spark,
+        load_sources(spark, folder),
+        f"{output}/_manifest",
+        output,
+        combine=mode == job.mode_name(True),
+        base_manifest=read_table(spark, folder, "build_manifest"),
     )
+    return built.select("path", "reason")
 
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:

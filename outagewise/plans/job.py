@@ -2,9 +2,14 @@
 
 ``publish`` writes the reports, report summaries, run summaries and
 diagnostics of a :class:`ReportRun` in one step, each partitioned by workbook.
-Reports with and without the 2G+4G merge have folders of their own.  ``refresh`` selects the workbooks
-that need work from the build manifest, records each build's start, builds
-and publishes only those, then records the finish.  A run that stops midway
+Reports with and without the 2G+4G merge have folders of their own.
+``publish_ingested`` does the same for loaded rows and their diagnostics.
+``refresh`` selects the workbooks that need work from the build manifest,
+records each build's start, reads, builds and publishes only those, then records
+the finish.
+
+``store_rows`` keeps the rows as they came, by workbook.  A job on a few workbooks
+that takes its rows from there reads only theirs.  A run that stops midway
 leaves ``started`` rows, so the next run picks exactly the unfinished
 workbooks up again; finished ones are not redone.
 """
@@ -16,10 +21,14 @@ from pyspark.sql import functions as F
 
 from outagewise.operators.refresh import incremental_report_refresh
 from outagewise.plans.reports import ReportRun
+from outagewise.session import stage_table
 from outagewise.sources.sink import read_published, write_version
 from outagewise.sources.tables import SCHEMAS, OutageSources
 
 
+INGESTED = "ingested"
+
+
 def mode_name(combine: bool) -> str:
     return "combined" if combine else "separate"
 
@@ -41,6 +50,17 @@ def publish(run: ReportRun, output: str, batches: DataFrame | None = None) -> No
     write_version(outputs, batches, f"{output}/{mode_name(run.combine)}")
 
 
+def publish_ingested(run: ReportRun, output: str, batches: DataFrame | None = None) -> None:
+    """Write the loaded rows and the diagnostics of the workbooks ``batches``.
+
+    A sheet that fails gives no row and one diagnostic.
+    """
+    if batches is None:
+        batches = run.sources.listing.select(F.col("path").alias("batch_id"))
+    tables = {"outage_rows": run.ingested, "run_diagnostics": run.diagnostics}
+    write_version(tables, batches, f"{output}/{INGESTED}")
+
+
 def read_manifest(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """The build log kept at ``path`` (if any), after the rows of ``base``."""
     logs = []
@@ -85,11 +105,11 @@ def refresh(
     mode = mode_name(combine)
     manifest = read_manifest(spark, manifest_path, base_manifest)
     selection = incremental_report_refresh(sources.listing, sources.sheets, manifest, mode)
-    selected = (
+    selected = stage_table(
         selection.join(sources.listing, "path")
         .select("path", "length", "modified_at", "reason")
-        .withColumn("started_at", F.current_timestamp())
-        .checkpoint()
+        .withColumn("started_at", F.current_timestamp()),
+        "selected-workbooks",
     )
     _log_builds(selected, manifest_path, mode, None)
     batches = selected.select(F.col("path").alias("batch_id"))
@@ -104,5 +124,22 @@ def refresh(
     return selected
 
 
+def store_rows(rows: DataFrame, output: str, batches: DataFrame | None = None) -> None:
+    """Keep source rows by workbook, replacing those of the workbooks ``batches``.
+
+    ``batches`` defaults to the workbooks that ``rows`` holds.
+    """
+    write_version({"outage_rows": rows}, rows if batches is None else batches, output)
+
+
+def stored_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The rows kept by :func:`store_rows`, for use in :class:`OutageSources`."""
+    return read_published(spark, output, "outage_rows")
+
+
+def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
+    return read_published(spark, f"{output}/{INGESTED}", "outage_rows")
+
+
 def published_reports(spark: SparkSession, output: str, combine: bool = True) -> DataFrame:
     return read_published(spark, f"{output}/{mode_name(combine)}", "reports")

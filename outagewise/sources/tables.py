@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -98,8 +99,13 @@ class OutageSources:
     zone_map: DataFrame
 
     def restrict(self, batches: DataFrame) -> "OutageSources":
-        """Keep only the workbooks in ``batches`` (a ``batch_id`` column)."""
-        ids = batches.select("batch_id").distinct()
+        """Keep only the workbooks in ``batches`` (a ``batch_id`` column).
+
+        Of rows stored by workbook, only the folders of these are read.  Spark
+        prunes partitions at run time only by a table that is filtered, so the ids
+        pass a filter that every id meets.
+        """
+        ids = batches.select("batch_id").where(F.length("batch_id") >= 0).distinct()
         return OutageSources(
             listing=self.listing.join(ids.withColumnRenamed("batch_id", "path"), "path", "left_semi"),
             sheets=self.sheets.join(ids, "batch_id", "left_semi"),

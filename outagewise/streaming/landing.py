@@ -19,17 +19,18 @@ earlier rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagewise.plans.job import mode_name, publish
+from outagewise.plans.job import INGESTED, mode_name, publish, publish_ingested
 from outagewise.plans.reports import ReportRun
-from outagewise.sources.sink import read_published, write_version
+from outagewise.session import stage_table
+from outagewise.sources.sink import read_published
 from outagewise.sources.tables import SCHEMAS, OutageSources
 
 PROCESSED_LOG = "_processed"
-INGESTED = "ingested"
 LISTING_COLUMNS = tuple(SCHEMAS["workbook_files"].fieldNames())
 
 
@@ -94,19 +95,12 @@ class LandingProcessor:
         )
 
     def __call__(self, arrived: DataFrame, epoch_id: int) -> None:
-        versions = self.select_versions(arrived).checkpoint()
+        versions = stage_table(self.select_versions(arrived), "landed-workbooks")
         batches = versions.select(F.col("path").alias("batch_id"))
-        tables = self.load()
-        sources = OutageSources(
-            listing=versions.select(*LISTING_COLUMNS),
-            sheets=tables.sheets.join(batches, "batch_id", "left_semi"),
-            rows=tables.rows.join(batches, "batch_id", "left_semi"),
-            zone_map=tables.zone_map,
-        )
-        run = ReportRun(sources, combine=self.combine)
+        landed = replace(self.load().restrict(batches), listing=versions.select(*LISTING_COLUMNS))
+        run = ReportRun(landed, combine=self.combine)
         if self.ingest_only:
-            tables = {"outage_rows": run.ingested, "run_diagnostics": run.diagnostics}
-            write_version(tables, batches, f"{self.output}/{INGESTED}")
+            publish_ingested(run, self.output, batches)
         else:
             publish(run, self.output, batches)
         versions.select(*LISTING_COLUMNS).write.mode("append").parquet(

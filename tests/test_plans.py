@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from outagewise.plans import catalog
-from outagewise.sources.tables import read_table
+from outagewise.plans.reports import ReportRun
+from outagewise.sources.tables import load_sources, read_table
 
 
 def _plan(df) -> str:
@@ -44,8 +45,8 @@ def test_rows_move_once_and_are_never_broadcast(spark, data_dir, tmp_path):
     before = spark.conf.get(limit)
     spark.conf.set(limit, "50KB")
     try:
-        for query in (catalog.workbook_ingest, catalog.tag_outages):
-            plan = _plan(query(spark, str(tmp_path)))
+        for table in ("ingested", "tagged"):
+            plan = _plan(getattr(ReportRun(load_sources(spark, str(tmp_path))), table))
             assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
             assert "SortMergeJoin" not in plan
             for sent in re.findall(r"BroadcastExchange.*\n(?:.*\n)*?.*ReadSchema: (.*)", plan):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,36 @@ def test_refresh_resumes_unfinished_builds(spark):
     assert _rows(job.published_reports(spark, out)) == _rows(ReportRun(src).reports)
 
 
+def test_refresh_reads_only_the_rows_of_selected_workbooks(spark):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    src = make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})
+    job.store_rows(src.rows, f"{out}/rows")
+    stored = replace(src, rows=job.stored_rows(spark, f"{out}/rows"))
+    assert _rows(stored.rows) == _rows(src.rows)
+    done = src.listing.where("path = 'wb/a.xlsx'").selectExpr(
+        "path", "length", "modified_at", "'combined' mode", "modified_at started_at", "modified_at finished_at", "'ok' status"
+    )
+    # Made unreadable on purpose, so that reading the finished workbook fails.
+    for part in Path(out, "rows", "outage_rows").glob("version=*/batch_id=*a.xlsx/*.parquet"):
+        part.write_bytes(b"not a table")
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        stored.rows.collect()
+    built = job.refresh(spark, stored, f"{out}/_manifest", out, base_manifest=done)
+    assert [(r.path, r.reason) for r in built.collect()] == [("wb/b.xlsx", "new")]
+    expected = ReportRun(make_sources(spark, {"wb/b.xlsx": SECOND})).reports
+    assert _rows(job.published_reports(spark, out)) == _rows(expected)
+
+
+def test_ingested_rows_are_published_with_a_diagnostic_per_failed_sheet(spark):
+    out = tempfile.mkdtemp(prefix="ingested-")
+    late = [("5G", 9, "Z", "BREVANDA", "SITE", None, "pending")]
+    run = ReportRun(make_sources(spark, {"wb/a.xlsx": EDGE_ROWS + late, "wb/b.xlsx": SECOND}))
+    job.publish_ingested(run, out)
+    assert _rows(job.ingested_rows(spark, out)) == _rows(run.ingested)
+    problems = read_published(spark, f"{out}/{job.INGESTED}", "run_diagnostics")
+    assert problems.where("batch_id = 'wb/a.xlsx' and code = 'sheet_failed'").count() == 1
+
+
 def _land(spark, folder, rows):
     spark.createDataFrame(rows, SCHEMAS["workbook_files"]).coalesce(1).write.mode("append").parquet(folder)
 
