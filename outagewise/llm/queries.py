@@ -187,14 +187,11 @@ CURATED_URLS = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed.
 
-    The curated rules come first.  The others are mined from the labels that
-    share a page's id; a page is bad if it is labelled toxic or of low quality.
+    The curated rules come first.  The others are mined from the URLs that these
+    decide, so that a URL is blocked if it looks like those that they block.
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    labels = _table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
-    )
-    mined = url_filter.mine_rules(pages.join(labels, "page_id"))
+    mined = url_filter.mine_rules(url_filter.curated_labels(pages, CURATED_URLS))
     return url_filter.judge_urls(pages, CURATED_URLS, mined).select(
         "page_id", "host", "path", "rule", "verdict", F.array_join("matched", " ").alias("matched")
     )

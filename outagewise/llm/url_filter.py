@@ -2,7 +2,8 @@
 
 Curated rules name a host and a path and always decide.  For all other URLs,
 Spark's FP-growth finds combinations of URL tokens that mostly occur in URLs
-labelled bad.  Rules below a confidence or a number of labelled URLs are
+labelled bad.  Where no one labelled URLs, those that a curated rule decides serve
+as labels (``curated_labels``), which carries its judgement over to like URLs.  Rules below a confidence or a number of labelled URLs are
 dropped, and so are those that a shorter rule already covers.  An inverted
 index from each rule's rarest token finds the rules that a URL can match.
 """
@@ -91,6 +92,25 @@ def mine_rules(
     return shortest
 
 
+def curated_labels(pages: DataFrame, curated: Sequence[UrlRule]) -> DataFrame:
+    """``url`` and ``bad`` for the URLs that a curated rule decides; ``bad`` if it blocks them."""
+    urls = pages.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    verdict = F.coalesce(*_fitting(curated))["verdict"]
+    return urls.select("url", (verdict == "block").alias("bad")).where("bad is not null")
+
+
+def _fitting(curated: Sequence[UrlRule]) -> list[Column]:
+    """``rule`` and ``verdict`` of each curated rule that fits ``host`` and ``path``, longest first."""
+    return [
+        F.when(
+            ((F.col("host") == rule.host) | F.col("host").endswith("." + rule.host))
+            & F.col("path").startswith(rule.path),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in sorted(curated, key=lambda rule: -len(rule.name))
+    ]
+
+
 def _matcher(rules: Sequence[frozenset[str]]) -> Callable[[], Callable]:
     def prepare() -> Callable[[bytes | None], tuple]:
         uses = Counter(token for rule in rules for token in rule)
@@ -122,18 +142,10 @@ def judge_urls(pages: DataFrame, curated: Sequence[UrlRule], mined: Sequence[fro
     matched = map_texts(
         pages.select(kept, F.col("url").alias("text")), "matched array<string>", _matcher(mined), ["row", "text"]
     ).select("row", "matched", url_host(F.col("text")).alias("host"), url_path(F.col("text")).alias("path"))
-    fits = [
-        F.when(
-            ((F.col("host") == rule.host) | F.col("host").endswith("." + rule.host))
-            & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(curated, key=lambda rule: -len(rule.name))
-    ]
     learned = F.struct(
         F.lit(None).cast("string").alias("rule"),
         F.when(F.col("matched").isNull(), "allow").otherwise("block").alias("verdict"),
     )
-    return matched.withColumn("decision", F.coalesce(*fits, learned)).select(
+    return matched.withColumn("decision", F.coalesce(*_fitting(curated), learned)).select(
         "row.*", "host", "path", "decision.rule", "decision.verdict", "matched"
     )
