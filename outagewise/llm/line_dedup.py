@@ -6,8 +6,9 @@ the rest is put together again by position.
 
 Only hashes, ids and positions are shuffled for the count.  Counting combines
 on the map side, so a line that a third of all documents hold arrives as one
-row per task, and the join that finds its copies is split by adaptive
-execution.  The texts themselves move once, to meet their dropped positions.
+row per task.  The shared lines are staged as a table of their own: adaptive
+execution then knows its size, sends it to the lines if it is small, and splits
+the join of such a line if it isn't.  The texts themselves move once, to meet their dropped positions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagewise.llm.text import WHITE_SPACE, hash_pair, lower_ascii
+from outagewise.session import stage_table
 
 
 def _lines(text: Column) -> Column:
@@ -44,10 +46,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -
         .where(F.length("line") >= min_chars)
         .select("doc_id", "version", "place", *hash_pair(lower_ascii(F.col("line"))))
     )
-    shared = (
+    shared = stage_table(
         lines.groupBy("hash_a", "hash_b")
         .agg(F.min("doc_id").alias("first_doc"), F.count_distinct("doc_id").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
+        .drop("n_docs"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["hash_a", "hash_b"])
