@@ -16,8 +16,9 @@ recompression finds the places worth hashing:
 4. The other windows are hashed and counted one by one.  Words inside a window
    found twice are removed.
 
-Window hashes have 64 bits: two different windows are taken as equal with a
-chance of the number of hashed windows over 2^64.
+Windows are equal if two hashes of 64 bits are, and so are stretches.  The small
+tables of what was found twice are staged before they are joined, so that adaptive
+execution can send them to the places, or split those of a passage in many texts.
 """
 
 from __future__ import annotations
@@ -40,17 +41,18 @@ PHRASES = "phrase array<long>, stretch array<long>, first array<int>, n array<in
 # The hash of no words, for windows that determine no phrase.
 NO_PHRASE = 0
 
+# Odd factors of two independent hashes.
 _BASE = 0x2545F4914F6CDD1D
-_INVERSE = pow(_BASE, -1, 2**64)
+_OTHER_BASE = 0x9E3779B97F4A7C15
 
 
 class StretchHasher:
     """Hashes of stretches of a word sequence, wherever they begin."""
 
-    def __init__(self, words: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, base: int = _BASE) -> None:
         n = len(words)
-        self.sums = np.append(np.uint64(0), np.cumsum(words * _powers(_BASE, n), dtype=np.uint64))
-        self.back = _powers(_INVERSE, n + 1)
+        self.sums = np.append(np.uint64(0), np.cumsum(words * _powers(base, n), dtype=np.uint64))
+        self.back = _powers(pow(base, -1, 2**64), n + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.back[start]
@@ -107,7 +109,7 @@ def find_phrases(texts: list[np.ndarray], window: int) -> list[tuple[np.ndarray,
     phrase = picked[first]
     hasher = StretchHasher(words)
     names = hasher(np.where(phrase < 0, 0, phrases.seen_from[phrase]), np.where(phrase < 0, 0, phrases.seen_to[phrase]))
-    stretches = hasher(first, first + n + window - 1) + n.astype(np.uint64)
+    stretches = StretchHasher(words, _OTHER_BASE)(first, first + n + window - 1) + n.astype(np.uint64)
     place = first - begins[text_of[first]]
     cuts = np.searchsorted(first, begins[1:])
     columns = (names.view(np.int64), stretches.view(np.int64), place.astype(np.int32), n.astype(np.int32))
@@ -140,7 +142,8 @@ def _window_hasher(window: int) -> Callable[[], Callable]:
         def digest(text: bytes, ranges: list[dict]) -> tuple:
             words = hashes(text.split())
             at = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in ranges])
-            return StretchHasher(words)(at, at + window).view(np.int64), at
+            hashes_of = [StretchHasher(words, base)(at, at + window) for base in (_BASE, _OTHER_BASE)]
+            return *[found.view(np.int64) for found in hashes_of], at
 
         return digest
 
@@ -181,13 +184,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
         ),
         "phrases",
     )
-    shared = (
+    shared = stage_table(
         phrases.where(f"phrase != {NO_PHRASE}")
         .groupBy("phrase", "stretch")
         .count()
         .groupBy("phrase")
         .agg(F.sum("count").alias("places"), (F.min("count") > 1).alias("whole"))
         .where("places > 1")
+        .drop("places"),
+        "repeated-phrases",
     )
     likely = stage_table(
         phrases.join(shared, "phrase").select(*key, "first", "n", "whole"), "shared-phrases"
@@ -198,15 +203,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     windows = stage_table(
         map_texts(
             _with(texts, _ranges(undecided), "inner"),
-            "hash array<long>, first array<int>",
+            "hash_a array<long>, hash_b array<long>, first array<int>",
             _window_hasher(window),
             key,
             ["ranges"],
-        ).select(*key, F.inline(F.arrays_zip("hash", "first"))),
+        ).select(*key, F.inline(F.arrays_zip("hash_a", "hash_b", "first"))),
         "windows",
     )
-    repeated = windows.groupBy("hash").count().where("count > 1")
-    single = windows.join(repeated, "hash", "left_semi").select(*key, "first", F.lit(1).alias("n"))
+    window_key = ["hash_a", "hash_b"]
+    repeated = stage_table(
+        windows.groupBy(*window_key).count().where("count > 1").select(*window_key), "repeated-windows"
+    )
+    single = windows.join(repeated, window_key, "left_semi").select(*key, "first", F.lit(1).alias("n"))
     gone = _ranges(single.union(likely.where("whole").drop("whole")))
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     whole = docs.select("doc_id", "text", version, F.struct(*[c for c in kept if c != "text"]).alias("row"))

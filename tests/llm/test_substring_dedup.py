@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from outagewise.llm.recompression import recompress
-from outagewise.llm.substring_dedup import drop_repeated_passages, find_phrases
+from outagewise.llm.substring_dedup import _BASE, _window_hasher, drop_repeated_passages, find_phrases
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -62,6 +62,17 @@ def test_equal_stretches_get_equal_phrases():
         assert found[0] == found[1] and found[0]
 
 
+def test_windows_with_one_equal_hash_are_told_apart(monkeypatch):
+    # Word hashes chosen so that both two-word windows have the same first hash.
+    chosen = {b"a": 10 * _BASE, b"b": 7, b"c": 9 * _BASE, b"d": 8}
+    lookup = lambda words: np.array([chosen[w] % 2**64 for w in words], np.uint64)
+    monkeypatch.setattr("outagewise.llm.substring_dedup.WordHashes", lambda: lookup)
+    digest = _window_hasher(2)()
+    (one,), (other,), _ = digest(b"a b", [{"first": 0, "n": 1}])
+    (same,), (apart,), _ = digest(b"c d", [{"first": 0, "n": 1}])
+    assert one == same and other != apart
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(documents(spark, {}).where("false")).count() == 0
 
