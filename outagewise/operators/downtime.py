@@ -51,7 +51,7 @@ def site_periods(outages: DataFrame) -> DataFrame:
     return (
         outages.groupBy(*SITE, "batch_id", "last_seen_at")
         .agg(F.min("started_at").alias("started_at"))
-        .select(*SITE, "started_at", "last_seen_at", F.lit(1).cast("long").alias("workbooks"))
+        .select("batch_id", *SITE, "started_at", "last_seen_at", F.lit(1).cast("long").alias("workbooks"))
     )
 
 
@@ -88,6 +88,25 @@ def _month(micros: Column) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(micros / DAY).cast("int")), "month")
 
 
+def long_outage_alerts(periods: DataFrame, hours: int = 24) -> DataFrame:
+    """One row per outage that lasts ``hours``, with the first snapshot that shows it did.
+
+    Outages of a site never touch, so a snapshot within one reports it.  The two meet
+    by month, which spreads the placeholder id.
+    """
+    due, until = F.unix_micros("started_at") + hours * HOUR, F.unix_micros("last_seen_at")
+    months = F.sequence(_month(due), _month(until), F.expr("interval 1 month"))
+    lasting = site_downtime(periods).where(F.col("hours") >= hours)
+    lasting = lasting.select(*SITE, "started_at", due.alias("due"), until.alias("until"), F.explode(months).alias("month"))
+    seen = periods.select(*SITE, F.col("last_seen_at").alias("seen_at"), _month(until).alias("month")).distinct()
+    return (
+        lasting.join(seen, [*SITE, "month"])
+        .where(F.unix_micros("seen_at").between(F.col("due"), F.col("until")))
+        .groupBy(*SITE, "started_at")
+        .agg(F.min("seen_at").alias("alerted_at"))
+    )
+
+
 def monthly_downtime(outages: DataFrame, zone_map: DataFrame) -> DataFrame:
     """Sites affected and hours lost per month, zone and technology.
 

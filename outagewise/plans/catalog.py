@@ -11,11 +11,13 @@ are thin: the work lives in the operators and in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagewise.config import REPORT_SHEETS, REPORTS, VALUE_COLUMNS
-from outagewise.operators import archive, corrections, crosstab, downtime, ingest, merge, refresh, snapshots, tagging
+from outagewise.operators import archive, corrections, crosstab, downtime, ingest, merge, refresh, site_sketches, snapshots, tagging
 from outagewise.plans import job
 from outagewise.plans import reports as plan
 from outagewise.plans.reports import ReportRun
@@ -342,8 +344,17 @@ def distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sites_by_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog estimate of the distinct sites per workbook and technology."""
-    return plan.approx_distinct_sites_by_batch(_run(spark, folder).tagged)
+    """Estimated distinct sites per workbook and technology, from merged sketches."""
+    sketches = site_sketches.site_sketches(_run(spark, folder).tagged)
+    return site_sketches.estimate_sites(sketches, "batch_id", "tech")
+
+
+def approx_sites_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sites in outage per month, region and technology, from stored sketches."""
+    run = _run(spark, folder)
+    output = scratch_path(spark, "sites")
+    job.publish_sites(run, output)
+    return site_sketches.sites_by_month(job.published_sites(spark, output, "site_sketches"), run.sources.listing)
 
 
 def approx_site_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,11 +481,9 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     return job.published_reports(spark, output)
 
 
-def _stream(spark: SparkSession, folder: str, ingest_only: bool) -> str:
+def _stream(spark: SparkSession, folder: str, write: Callable[[ReportRun, str, DataFrame], None]) -> str:
     output = scratch_path(spark, "stream")
-    processor = landing.LandingProcessor(
-        lambda: load_sources(spark, folder), output, ingest_only=ingest_only
-    )
+    processor = landing.LandingProcessor(lambda: load_sources(spark, folder), output, write=write)
     # A pattern, as the table may be one file or a folder of part files.
     stream = landing.listing_stream(spark, f"{folder}/workbook_files.[p]arquet")
     landing.run_landing_stream(stream, processor, f"{output}/_checkpoint")
@@ -483,12 +492,22 @@ def _stream(spark: SparkSession, folder: str, ingest_only: bool) -> str:
 
 def stream_outage_ageing_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The finished reports kept current by a stream of landing workbooks."""
-    return landing.published_table(spark, _stream(spark, folder, False), "reports")
+    return landing.published_table(spark, _stream(spark, folder, job.publish), "reports")
 
 
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The outage rows kept current by a stream of landing workbooks."""
-    return landing.published_table(spark, _stream(spark, folder, True), "outage_rows")
+    return landing.published_table(spark, _stream(spark, folder, job.publish_ingested), "outage_rows")
+
+
+def stream_long_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per site outage that reaches 24 hours, kept right while workbooks land.
+
+    The stream keeps each workbook's periods of downtime; alerts are read off all of
+    them, so a late or replaced workbook corrects earlier alerts.
+    """
+    output = _stream(spark, folder, job.publish_sites)
+    return downtime.long_outage_alerts(job.published_sites(spark, output, "site_periods"))
 
 
 # Building blocks exposed on their own ---------------------------------------

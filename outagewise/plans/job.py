@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagewise.operators.downtime import reported_outages, site_periods
 from outagewise.operators.refresh import incremental_report_refresh
+from outagewise.operators.site_sketches import site_sketches
 from outagewise.plans.reports import ReportRun
 from outagewise.session import stage_table
 from outagewise.sources.sink import read_published, write_version
@@ -27,6 +29,7 @@ from outagewise.sources.tables import SCHEMAS, OutageSources
 
 
 INGESTED = "ingested"
+SITES = "sites"
 
 
 def mode_name(combine: bool) -> str:
@@ -61,6 +64,22 @@ def publish_ingested(run: ReportRun, output: str, batches: DataFrame | None = No
     write_version(tables, batches, f"{output}/{INGESTED}")
 
 
+def publish_sites(run: ReportRun, output: str, batches: DataFrame | None = None) -> None:
+    """Write what the workbooks ``batches`` tell of sites, to be summed up over many of them.
+
+    These are sketches of the sites in outage and the period that each site was down.
+    """
+    if batches is None:
+        batches = run.sources.listing.select(F.col("path").alias("batch_id"))
+    outages = reported_outages(run.sources.rows, run.status, run.sources.listing)
+    tables = {"site_sketches": site_sketches(run.tagged), "site_periods": site_periods(outages)}
+    write_version(tables, batches, f"{output}/{SITES}")
+
+
+def published_sites(spark: SparkSession, output: str, table: str) -> DataFrame:
+    return read_published(spark, f"{output}/{SITES}", table)
+
+
 def read_manifest(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
     """The build log kept at ``path`` (if any), after the rows of ``base``."""
     logs = []

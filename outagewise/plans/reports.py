@@ -441,19 +441,6 @@ def distinct_sites_by_batch(tagged: DataFrame) -> DataFrame:
 SKETCH_RSD = 0.01
 
 
-def approx_distinct_sites_by_batch(tagged: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog estimate of :func:`distinct_sites_by_batch`.
-
-    Sketches merge map-side, so a workbook or id holding most rows never
-    gathers its ids in one task.
-    """
-    return (
-        tagging.site_rows(tagged)
-        .groupBy("batch_id", "tech")
-        .agg(F.approx_count_distinct("nss_id", rsd).cast("double").alias("sites_est"))
-    )
-
-
 def approx_site_counts(run: ReportRun, rsd: float = SKETCH_RSD) -> DataFrame:
     """HyperLogLog estimates of the Site report's distinct-id cells."""
     site = run.build.distinct_reports[0]

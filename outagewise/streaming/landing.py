@@ -24,7 +24,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagewise.plans.job import INGESTED, mode_name, publish, publish_ingested
+from outagewise.plans.job import INGESTED, mode_name, publish
 from outagewise.plans.reports import ReportRun
 from outagewise.session import stage_table
 from outagewise.sources.sink import read_published
@@ -51,9 +51,11 @@ def listing_stream(
 
 
 class LandingProcessor:
-    """``foreachBatch`` handler publishing reports (or ingested rows) per workbook.
+    """``foreachBatch`` handler that publishes the results of landed workbooks.
 
-    ``load`` gives the tables anew for each micro-batch, so that sheets and
+    ``write`` takes a run, the output folder and the workbooks: ``job.publish`` for
+    reports, ``job.publish_ingested`` for rows, ``job.publish_sites`` for what is
+    summed up by site.  ``load`` gives the tables anew for each micro-batch, so that sheets and
     rows which landed after the start are seen.
     """
 
@@ -62,12 +64,12 @@ class LandingProcessor:
         load: Callable[[], OutageSources],
         output: str,
         combine: bool = True,
-        ingest_only: bool = False,
+        write: Callable[[ReportRun, str, DataFrame], None] = publish,
     ) -> None:
         self.load = load
         self.output = output
         self.combine = combine
-        self.ingest_only = ingest_only
+        self.write = write
 
     def _processed(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -98,11 +100,7 @@ class LandingProcessor:
         versions = stage_table(self.select_versions(arrived), "landed-workbooks")
         batches = versions.select(F.col("path").alias("batch_id"))
         landed = replace(self.load().restrict(batches), listing=versions.select(*LISTING_COLUMNS))
-        run = ReportRun(landed, combine=self.combine)
-        if self.ingest_only:
-            publish_ingested(run, self.output, batches)
-        else:
-            publish(run, self.output, batches)
+        self.write(ReportRun(landed, combine=self.combine), self.output, batches)
         versions.select(*LISTING_COLUMNS).write.mode("append").parquet(
             f"{self.output}/{PROCESSED_LOG}"
         )

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from outagewise.operators.tagging import site_rows
 from outagewise.plans import catalog
+from outagewise.plans.reports import ReportRun
+from outagewise.sources.tables import load_sources
 
 
 def _within(exact: dict, estimate: dict) -> None:
@@ -26,3 +31,14 @@ def test_site_cells(spark, data_dir):
     exact = {tuple(r[k] for k in key): r.n for r in catalog.count_distinct_sites(spark, folder).collect()}
     est = {tuple(r[k] for k in key): r.n_est for r in catalog.approx_site_counts(spark, folder).collect()}
     _within(exact, est)
+
+
+def test_stored_sketches_merge_over_workbooks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    run = ReportRun(load_sources(spark, folder))
+    months = run.sources.listing.select(F.col("path").alias("batch_id"), F.trunc("snapshot_at", "month").alias("month"))
+    sites = site_rows(run.tagged).join(months.distinct(), "batch_id").groupBy("month", "region", "tech")
+    exact = {tuple(r)[:3]: r.n for r in sites.agg(F.count_distinct("nss_id").alias("n")).collect()}
+    found = catalog.approx_sites_by_month(spark, folder).collect()
+    assert len(found) == len(exact) > 1
+    _within(exact, {tuple(r)[:3]: r.sites_est for r in found})

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from dataclasses import replace
 
-from outagewise.operators.downtime import monthly_downtime, reported_outages, site_downtime, site_periods
+from outagewise.operators.downtime import (
+    long_outage_alerts,
+    monthly_downtime,
+    reported_outages,
+    site_downtime,
+    site_periods,
+)
+from outagewise.plans import job
 from outagewise.plans.reports import ReportRun
 from outagewise.sources.tables import SCHEMAS
+from outagewise.streaming import LandingProcessor
 from tests.builders import TEST_ZONES, make_sources
 
 START = dt.datetime(2026, 9, 20)
@@ -86,3 +95,47 @@ def test_outages_match_plain_joining(spark):
     for r in sorted(found, key=lambda r: r.started_at):
         got.setdefault((r.nss_id, r.tech), []).append((r.started_at, r.last_seen_at, r.workbooks, r.hours))
     assert got == {site: plain(reports) for site, reports in expected.items()}
+
+
+def plain_alerts(reports):
+    """(start, alert) of the outages in (start, snapshot, workbook) that a snapshot shows after a day."""
+    day = dt.timedelta(hours=24)
+    for start, last, _, _ in plain(reports):
+        late = [seen for _, seen, _ in reports if start + day <= seen <= last]
+        if late:
+            yield start, min(late)
+
+
+def test_alerts_match_plain_search(spark):
+    rng = random.Random(5)
+    reports = {}
+    for number in range(300):
+        seen = START + dt.timedelta(hours=rng.randrange(2000))
+        since = seen - dt.timedelta(hours=rng.choice([0, 1, 12, 24, 24, 30, 900]))
+        reports.setdefault((rng.choice("000AB"), rng.choice(["2G", "4G"])), []).append((since, seen, number))
+    rows = [(str(n), *site, since, seen, 1) for site, found in reports.items() for since, seen, n in found]
+    schema = "batch_id string, nss_id string, tech string, started_at timestamp, last_seen_at timestamp, workbooks long"
+    alerts = sorted(tuple(r) for r in long_outage_alerts(spark.createDataFrame(rows, schema)).collect())
+    assert alerts == sorted((*site, *alert) for site, found in reports.items() for alert in plain_alerts(found))
+    assert len(alerts) > 5
+
+
+def test_late_and_replaced_workbooks_correct_alerts(spark, tmp_path):
+    hour = dt.timedelta(hours=1)
+    # Made-up uploads in order: path, hour of the snapshot, hour since which site A is down.
+    uploads = [("c", 60, 30), ("a", 20, 0), ("b", 35, 20), ("c", 60, 50), ("c", 60, 50)]
+    expected = [[(30, 60)], [(30, 60)], [(0, 35)], [(0, 35)], [(0, 35)]]
+    now = {}
+
+    def load():
+        sources = make_sources(spark, {p: [("2G", 2, "A", "BREVANDA", "SITE", 1.0)] for p in now})
+        rows = [(*r[:9], START + now[r.batch_id] * hour, *r[10:]) for r in sources.rows.collect()]
+        return replace(sources, rows=spark.createDataFrame(rows, SCHEMAS["outage_rows"]))
+
+    process = LandingProcessor(load, str(tmp_path), write=job.publish_sites)
+    for number, ((path, taken, since), alerts) in enumerate(zip(uploads, expected, strict=True)):
+        now[path] = since
+        landed = [(path, 1, START + number * hour, START + taken * hour)]
+        process(spark.createDataFrame(landed, SCHEMAS["workbook_files"]), number)
+        found = long_outage_alerts(job.published_sites(spark, str(tmp_path), "site_periods")).collect()
+        assert [((r.started_at - START) / hour, (r.alerted_at - START) / hour) for r in found] == alerts

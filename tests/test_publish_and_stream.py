@@ -163,7 +163,7 @@ def test_stream_ingest_equals_batch_ingest(spark):
     t0 = dt.datetime(2026, 10, 1, 12)
     static = make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})
     _land(spark, landing, [("wb/a.xlsx", 1000, t0, t0), ("wb/b.xlsx", 1000, t0, t0)])
-    run_landing_stream(listing_stream(spark, landing), LandingProcessor(lambda: static, out, ingest_only=True),
+    run_landing_stream(listing_stream(spark, landing), LandingProcessor(lambda: static, out, write=job.publish_ingested),
                        f"{out}/_checkpoint")
     assert _rows(published_table(spark, out, "outage_rows")) == _rows(ReportRun(static).ingested)
 
@@ -172,7 +172,7 @@ def test_stream_sees_tables_that_land_after_its_start(spark):
     base = tempfile.mkdtemp(prefix="stream-late-")
     t0 = dt.datetime(2026, 10, 1, 12)
     names = {"workbook_files": "listing", "source_sheets": "sheets", "outage_rows": "rows", "zone_regions": "zone_map"}
-    processor = LandingProcessor(lambda: load_sources(spark, base), f"{base}/out", ingest_only=True)
+    processor = LandingProcessor(lambda: load_sources(spark, base), f"{base}/out", write=job.publish_ingested)
     workbooks = {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND}
     for path, rows in workbooks.items():
         landed = make_sources(spark, {path: rows})
