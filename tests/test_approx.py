@@ -33,6 +33,12 @@ def test_site_cells(spark, data_dir):
     _within(exact, est)
 
 
+def test_small_cells_take_little_memory(spark, data_dir):
+    """No aggregation reserves a full sketch of some 13 KB for each cell."""
+    plan = catalog.approx_site_counts(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_stored_sketches_merge_over_workbooks(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     run = ReportRun(load_sources(spark, folder))
