@@ -50,3 +50,14 @@ def test_repeated_rows_and_empty_table(spark):
     groups = ngram_join.join_similar(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (1, 1), (2, 1), (2, 1)]
     assert ngram_join.join_similar(docs.where("false")).count() == 0
+
+
+def test_common_phrases_alone_make_no_blocks(spark):
+    """Documents that share too few frequent shingles never meet; near copies do."""
+    few = [(shingle, doc, 200, 10, 21, place, 40) for doc in range(40) for place, shingle in enumerate((1, 2, 3))]
+    many = [(shingle, doc, 200, 10, 21, shingle - 10, 40) for doc in range(100, 140) for shingle in range(10, 22)]
+    shared = spark.createDataFrame(
+        few + many, "block long, doc long, size int, matches int, n_first int, place int, n long"
+    )
+    blocks = ngram_join._crowded_blocks(shared, 90).collect()
+    assert {r.doc for r in blocks} == set(range(100, 140)) and {r.block for r in blocks} == {10, 11, 12, 13}
