@@ -39,3 +39,10 @@ def test_labels_that_decide_nothing(spark):
         model = quality.fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
         assert {r.score >= quality.GOOD for r in quality.score_quality(docs, model).collect()} == {good}
     assert quality.score_quality(docs.where("false"), model).count() == 0
+
+
+def test_every_labelled_document_is_compared(spark):
+    rows = [(i, int(i >= 3), [float(i) if i >= 3 else 0.0]) for i in range(60)]
+    labelled = spark.createDataFrame(rows, f"doc_id long, quality int, `{quality.FEATURES}` array<double>")
+    differences = {abs(r.features[0]) for r in quality.preference_pairs(labelled).collect()}
+    assert differences == {float(i) for i in range(3, 60)}
