@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from outagewise.llm import linking, near_dedup
@@ -86,3 +87,23 @@ def test_components_of_a_long_chain(spark):
     links = [*zip(order, order[1:]), (500, 501), (501, 500), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {**{i: 0 for i in range(1, 200)}, 501: 500}
+
+
+def test_common_shingles_of_all_pairs(monkeypatch):
+    monkeypatch.setattr(linking, "RARE", 3)
+    rng = random.Random(4)
+    sets = [set(rng.sample(range(60), rng.randrange(30))) for _ in range(12)] + [set(), {1000}]
+    common = linking.common_shingles(pa.array([list(s) for s in sets], pa.list_(pa.int64())))
+    pairs = [(a, b) for a in range(len(sets)) for b in range(len(sets)) if a != b]
+    assert all(common[a, b] == len(sets[a] & sets[b]) for a, b in pairs)
+
+
+def test_small_blocks_are_neither_split_nor_paired(spark, monkeypatch):
+    """Texts that share a passage and little else; only some are alike, and not to the centre."""
+    monkeypatch.setattr(linking, "_split", lambda *_: pytest.fail("a small block was split"))
+    sets = {doc: [*range(40), *range(1000 * doc, 1000 * doc + 60)] for doc in range(1, 30)}
+    sets[31], sets[32] = sets[7][:-2], sets[7][2:-4]
+    blocks = spark.createDataFrame([(0, doc, 100 - doc, len(s)) for doc, s in sets.items()], "block long, doc long, degree long, size long")
+    table = spark.createDataFrame(list(sets.items()), "doc long, shingles array<long>")
+    found = linking.link_blocks(blocks, table, 85).collect()
+    assert {(r.node, r.component) for r in found} == {(31, 7), (32, 7)}
