@@ -115,3 +115,18 @@ def test_reports_straight_from_workbook_files(spark, tmp_path):
     assert [(r.batch_id, r.zone, r.t2g_gt1h, r.t2g4g_gt24h, r.t4g_total) for r in lines] == [("a", "BREVANDA", 1, 1, 0)]
     assert {r.nss_id for r in run.sources.rows.collect()} == {"1500000000000000", "7"}
     assert {r.batch_id for r in run.diagnostics.where("severity = 'error'").collect()} == {"b", "c"}
+
+
+def test_source_rows_are_read_without_a_shuffle(spark, tmp_path):
+    # Made-up sheet: a repeated header, a number as header, a row out of order and one below no header.
+    cell = '<c r="{}" t="inlineStr"><is><t>{}</t></is></c>'
+    body = (
+        f'<row r="3">{cell.format("B3", "later")}</row>'
+        f'<row r="1">{cell.format("B1", " ZONE ")}{cell.format("C1", "ZONE")}<c r="D1"><v>7</v></c></row>'
+        f'<row r="2">{cell.format("B2", "first")}{cell.format("C2", "second")}</row>'
+        f'<row r="4">{cell.format("E4", "no header")}</row><row r="5">{cell.format("D5", "other")}</row>'
+    )
+    _workbook(str(tmp_path / "a.xlsx"), {" 2g": body}, [])
+    rows = decoded_rows(workbook_cells(spark, str(tmp_path)))
+    assert {(r.sheet, r.row_no, r.zone) for r in rows.collect()} == {(" 2g", 2, "first"), (" 2g", 3, "later"), (" 2g", 5, None)}
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
