@@ -1,7 +1,7 @@
 """The batch job: build reports for selected workbooks and publish them.
 
 ``publish`` writes the reports, report summaries, run summaries and
-diagnostics of a :class:`ReportRun` in one step, each partitioned by workbook.
+diagnostics of a :class:`ReportRun` in one step, the reports partitioned by workbook.
 Reports with and without the 2G+4G merge have folders of their own.
 ``publish_ingested`` does the same for loaded rows and their diagnostics.
 ``refresh`` selects the workbooks that need work from the build manifest,
@@ -50,7 +50,8 @@ def publish(run: ReportRun, output: str, batches: DataFrame | None = None) -> No
         "run_summary": run.run_summary,
         "run_diagnostics": run.diagnostics,
     }
-    write_version(outputs, batches, f"{output}/{mode_name(run.combine)}")
+    short = outputs.keys() - {"reports"}
+    write_version(outputs, batches, f"{output}/{mode_name(run.combine)}", short)
 
 
 def publish_ingested(run: ReportRun, output: str, batches: DataFrame | None = None) -> None:
@@ -61,7 +62,7 @@ def publish_ingested(run: ReportRun, output: str, batches: DataFrame | None = No
     if batches is None:
         batches = run.sources.listing.select(F.col("path").alias("batch_id"))
     tables = {"outage_rows": run.ingested, "run_diagnostics": run.diagnostics}
-    write_version(tables, batches, f"{output}/{INGESTED}")
+    write_version(tables, batches, f"{output}/{INGESTED}", ["run_diagnostics"])
 
 
 def publish_sites(run: ReportRun, output: str, batches: DataFrame | None = None) -> None:

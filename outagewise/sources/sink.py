@@ -1,6 +1,8 @@
 """Published tables that a stopped write can't damage.
 
 Every write puts its rows in folders of its own, ``table/version=v/batch_id=b``.
+Tables with a few short rows for each workbook do without the inner folders, as a
+file for every workbook takes far longer to write than its rows.
 An index then says which version holds the rows of each workbook, and one record
 in ``commits`` names the newest index.  Readers follow the newest record: they see
 all tables of a write or nothing of it, and workbooks that it didn't carry keep
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +57,14 @@ def _commit(spark: SparkSession, output: str, number: int, record: dict) -> None
         stream.close()
 
 
-def write_version(tables: dict[str, DataFrame], batches: DataFrame, output: str) -> None:
+def write_version(
+    tables: dict[str, DataFrame], batches: DataFrame, output: str, short: Collection[str] = ()
+) -> None:
     """Replace the rows of the workbooks ``batches`` in all ``tables`` at once.
 
     A workbook without rows in a table then has none there.  All writes to one
-    ``output`` must carry the same tables.
+    ``output`` must carry the same tables.  Tables named in ``short`` share files
+    between workbooks; the others have a folder for each.
     """
     spark = batches.sparkSession
     records = _records(spark, output)
@@ -67,8 +73,11 @@ def write_version(tables: dict[str, DataFrame], batches: DataFrame, output: str)
         raise ValueError(f"{output} holds the tables {sorted(previous['tables'])}, not {sorted(tables)}")
     version = uuid.uuid4().hex
     for name, df in tables.items():
-        rows = df.hint("rebalance", PARTITION_COLUMN)
-        rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{output}/{name}/version={version}")
+        path = f"{output}/{name}/version={version}"
+        if name in short:
+            df.write.parquet(path)
+        else:
+            df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(path)
     rebuilt = batches.select(PARTITION_COLUMN).distinct()
     index = rebuilt.withColumn("version", F.lit(version))
     if previous:
@@ -82,7 +91,7 @@ def write_version(tables: dict[str, DataFrame], batches: DataFrame, output: str)
 def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
     """The rows of every workbook's latest complete write.
 
-    A filter on ``batch_id`` reads only the folders of these workbooks.
+    A filter on ``batch_id`` reads only the folders of these workbooks, where they have some.
     """
     newest = _newest(spark, output, _records(spark, output))
     if newest is None:

@@ -212,3 +212,13 @@ def test_unreadable_and_missing_sheets(spark):
     strict_codes = {(r.batch_id, r.code, r.severity) for r in strict.diagnostics.collect()}
     assert ("wb/a.xlsx", "sheet_missing", "error") in strict_codes
     assert strict.reports.count() == 0
+
+
+def test_only_reports_have_a_folder_for_every_workbook(spark):
+    out = tempfile.mkdtemp(prefix="short-")
+    job.publish(ReportRun(make_sources(spark, {"wb/a.xlsx": EDGE_ROWS, "wb/b.xlsx": SECOND})), out)
+    split = {p.relative_to(out).parts[1] for p in Path(out).glob("combined/*/version=*/batch_id=*")}
+    assert split == {"reports"}
+    job.publish(ReportRun(make_sources(spark, {"wb/b.xlsx": EDGE_ROWS})), out)
+    summary = read_published(spark, f"{out}/combined", "run_summary")
+    assert {r.batch_id: r.total_source_rows for r in summary.collect()} == {"wb/a.xlsx": 25, "wb/b.xlsx": 25}
