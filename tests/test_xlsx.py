@@ -6,8 +6,11 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from outagewise.plans.reports import ReportRun
 from outagewise.sources.xlsx import (
+    decode_files,
     decode_workbook,
     decoded_rows,
     decoded_sheets,
@@ -130,3 +133,13 @@ def test_source_rows_are_read_without_a_shuffle(spark, tmp_path):
     rows = decoded_rows(workbook_cells(spark, str(tmp_path)))
     assert {(r.sheet, r.row_no, r.zone) for r in rows.collect()} == {(" 2g", 2, "first"), (" 2g", 3, "later"), (" 2g", 5, None)}
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_of_one_partition_are_decoded_by_many_tasks(spark, tmp_path):
+    _workbook(str(tmp_path / "a.xlsx"), {"2G": '<row><c t="s"><v>0</v></c></row>'}, ["ZONE"])
+    content = (tmp_path / "a.xlsx").read_bytes()
+    files = spark.createDataFrame([(f"f{i}", content) for i in range(40)], "path string, content binary").coalesce(1)
+    cells = decode_files(files).where("text = 'ZONE'").withColumn("part", F.input_file_name())
+    found = cells.select("batch_id", "part").collect()
+    assert sorted(r.batch_id for r in found) == sorted(f"f{i}" for i in range(40))
+    assert len({r.part for r in found}) > 4
